@@ -7,10 +7,29 @@ they write it and return it read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.catalog import clean_sales_of
+from salescope.operators import quality
+from salescope.operators.filters import SalesFilter, SalesListFilter, apply_filter, apply_list_filter
 from salescope.plans import kpis, performance, rankings, trends
+from salescope.sources.sinks import run_folder, write_table
+from salescope.sources.tables import read_landed_sales
+
+# The overview page's example request: one year of Electronics in the South,
+# with arguments as a user types them.
+OVERVIEW_PAGE_FILTER = SalesFilter(
+    start_date=dt.date(2024, 1, 1), end_date=dt.date(2024, 12, 31), region=" south ", category="ELECTRONICS"
+)
+# The dashboard's example list request: two regions and two categories over twelve months.
+DASHBOARD_LIST_FILTER = SalesListFilter(
+    start_date=dt.date(2024, 4, 1),
+    end_date=dt.date(2025, 3, 31),
+    regions=(" North", "west"),
+    categories=("ELECTRONICS", "furniture"),
+)
 
 
 def clean_sales_load(spark: SparkSession, root: str) -> DataFrame:
@@ -164,3 +183,51 @@ def product_monthly_top5(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
     return rankings.customer_revenue_concentration(clean_sales_of(spark, root))
+
+
+# Filtered views.
+
+
+def overview_kpis_filtered(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.overview(apply_filter(clean_sales_of(spark, root), OVERVIEW_PAGE_FILTER))
+
+
+def monthly_sales_filtered(spark: SparkSession, root: str) -> DataFrame:
+    return trends.monthly_sales(apply_list_filter(clean_sales_of(spark, root), DASHBOARD_LIST_FILTER))
+
+
+# Data quality.
+
+
+def raw_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.raw_profile(read_landed_sales(spark, root))
+
+
+def cleaning_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cleaning_quality_report(read_landed_sales(spark, root))
+
+
+def rejected_rows_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rejected records to their own table and return it."""
+    rejected = quality.rejected_rows(read_landed_sales(spark, root))
+    return write_table(rejected, run_folder(spark, "rejected_rows_quarantine"))
+
+
+def duplicate_transaction_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_transaction_report(read_landed_sales(spark, root))
+
+
+def category_label_map(spark: SparkSession, root: str) -> DataFrame:
+    return quality.category_label_map(read_landed_sales(spark, root))
+
+
+def revenue_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.revenue_mismatch_audit(read_landed_sales(spark, root))
+
+
+def customer_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.customer_identity_conflicts(clean_sales_of(spark, root))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_profile(read_landed_sales(spark, root))

@@ -24,9 +24,10 @@ def clean_sales_cte() -> str:
 def reference_sql(package: str, query: str) -> str:
     """Full SQL of ``query`` whose ``.sql`` file lives in ``salescope/<package>/``."""
     body = _read(package, f"{query}.sql")
-    if "clean_sales" in body and not body.lstrip().upper().startswith("WITH"):
-        return clean_sales_cte() + "\n" + body
-    return body
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().upper().startswith("WITH"):
+        return body
+    return clean_sales_cte() + "\n" + body
 
 
 def available(package: str) -> list[str]:
