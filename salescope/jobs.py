@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.catalog import clean_sales_of
 from salescope.operators import quality
 from salescope.operators.filters import SalesFilter, SalesListFilter, apply_filter, apply_list_filter
-from salescope.plans import kpis, performance, rankings, trends
+from salescope.operators.defects import inject_defects
+from salescope.plans import approx, cube, dashboard, forecast, kpis, performance, rankings, trends
 from salescope.sources.sinks import run_folder, write_table
 from salescope.sources.tables import read_landed_sales
 
@@ -231,3 +232,37 @@ def customer_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_profile(read_landed_sales(spark, root))
+
+
+# Precomputed, approximate and forward-looking views.
+
+
+def dimension_month_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Write the month-by-dimension cube as a table and return it."""
+    return cube.write_cube(cube.dimension_month_cube(clean_sales_of(spark, root)), run_folder(spark, "dimension_month_cube"))
+
+
+def approx_customers_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_customers_by_region(clean_sales_of(spark, root))
+
+
+def approx_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_orders_by_month(clean_sales_of(spark, root))
+
+
+def revenue_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return approx.revenue_quantiles_by_category(clean_sales_of(spark, root))
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.monthly_revenue_forecast(clean_sales_of(spark, root))
+
+
+def dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """All dashboard panels for the example list request, in one row."""
+    return dashboard.dashboard_bundle(clean_sales_of(spark, root), DASHBOARD_LIST_FILTER)
+
+
+def defect_injection(spark: SparkSession, root: str) -> DataFrame:
+    """Clean sales re-dirtied with blanks, category case changes and duplicates."""
+    return inject_defects(clean_sales_of(spark, root))
