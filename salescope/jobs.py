@@ -15,9 +15,9 @@ from salescope.catalog import clean_sales_of
 from salescope.operators import quality
 from salescope.operators.filters import SalesFilter, SalesListFilter, apply_filter, apply_list_filter
 from salescope.operators.defects import inject_defects
-from salescope.plans import approx, cube, dashboard, forecast, kpis, performance, rankings, trends
+from salescope.plans import approx, cube, dashboard, forecast, kpis, performance, rankings, requests, trends
 from salescope.sources.sinks import run_folder, write_table
-from salescope.sources.tables import read_landed_sales
+from salescope.sources.tables import DASHBOARD_REQUESTS, FILTER_REQUESTS, read_landed_sales, read_table
 
 # The overview page's example request: one year of Electronics in the South,
 # with arguments as a user types them.
@@ -266,3 +266,14 @@ def dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
 def defect_injection(spark: SparkSession, root: str) -> DataFrame:
     """Clean sales re-dirtied with blanks, category case changes and duplicates."""
     return inject_defects(clean_sales_of(spark, root))
+
+
+# Logged requests, answered in one batch.
+
+
+def overview_by_filter_request(spark: SparkSession, root: str) -> DataFrame:
+    return requests.overview_by_filter_request(clean_sales_of(spark, root), read_table(spark, root, FILTER_REQUESTS))
+
+
+def dashboard_kpis_by_request(spark: SparkSession, root: str) -> DataFrame:
+    return requests.dashboard_kpis_by_request(clean_sales_of(spark, root), read_table(spark, root, DASHBOARD_REQUESTS))
