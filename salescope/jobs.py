@@ -15,7 +15,7 @@ from salescope.catalog import clean_sales_of
 from salescope.operators import quality
 from salescope.operators.filters import SalesFilter, SalesListFilter, apply_filter, apply_list_filter
 from salescope.operators.defects import inject_defects
-from salescope.plans import approx, cube, dashboard, forecast, kpis, performance, rankings, requests, trends
+from salescope.plans import approx, cube, dashboard, forecast, kpis, models, performance, rankings, requests, trends
 from salescope.sources.sinks import run_folder, write_table
 from salescope.sources.tables import DASHBOARD_REQUESTS, FILTER_REQUESTS, read_landed_sales, read_table
 
@@ -277,3 +277,14 @@ def overview_by_filter_request(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_kpis_by_request(spark: SparkSession, root: str) -> DataFrame:
     return requests.dashboard_kpis_by_request(clean_sales_of(spark, root), read_table(spark, root, DASHBOARD_REQUESTS))
+
+
+# Learned views.
+
+
+def customer_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_rfm_segments(clean_sales_of(spark, root))
+
+
+def return_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.return_risk_model(clean_sales_of(spark, root))
