@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,10 +46,8 @@ def publish_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...])
     """Replace the whole folder ``path`` with ``df`` partitioned by ``partition_by``; return rows written.
 
     Rows are rebalanced on the partition columns first so each output
-    partition gets few, evenly sized files. The count is observed during the
-    write, so the input is read once.
+    partition gets few, evenly sized files. The count is read back from the
+    written files, which Parquet answers from file footers.
     """
-    observed = Observation("published")
-    counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    counted.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return int(observed.get["rows"])
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path).count()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from salescope.operators.cleaning import clean_deduplicated, dedupe_transactions, survivor_order
+from salescope.operators.cleaning import clean_deduplicated, dedupe_transactions
 from salescope.operators.quality import utc_date
 from salescope.schema import CLEAN_COLUMNS, DEFAULT_RULES, SOURCE_COLUMNS, CleaningRules
 
@@ -39,7 +39,7 @@ def day_deltas(landed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
         utc_date(F.col("ingested_at")).alias(DAY),
         (-F.unix_micros(F.col("ingested_at"))).alias("_latest_first"),
     )
-    order = survivor_order(["_latest_first"] + [c for c in SOURCE_COLUMNS if c != "transaction_id"])
+    order = ["_latest_first"] + [c for c in SOURCE_COLUMNS if c != "transaction_id"]
     winners = dedupe_transactions(dated, key=[DAY, "transaction_id"], order_by=order).withColumn(
         KEY, F.col("transaction_id")
     )
