@@ -1,20 +1,24 @@
-"""Clean sales of a data folder, computed once per session when asked to.
-
-Every analytics job starts from clean sales. By default a job recomputes them
-from the landed table inside its own plan, so each job is self-contained. A
-service answering many queries can instead call ``materialize_clean_sales``
-once: the clean table is then persisted (memory and disk, recomputable from
-its lineage if an executor is lost) and every later job of the same session
-and folder reads it.
+"""Clean sales of a data folder, cleaned once per session and read as a table afterwards.
+
+Every analytics job starts from clean sales. The first job of a session on a
+folder cleans the landed table and writes the result as Parquet to a fresh
+folder under the session's shared folder (``spark.checkpoint.dir``); later
+jobs of the session read that table. The written table cuts the lineage, so
+a lost executor never forces the cleaning to run again, and its files split
+into as many scan tasks as the cluster needs.
+
+The table is a snapshot: call ``release_clean_sales`` after the landed table
+changes. ``clean_sales`` in ``operators.cleaning`` is always available for a
+fresh plan, and other rule sets always get one.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators.cleaning import clean_sales
 from salescope.schema import DEFAULT_RULES, CleaningRules
+from salescope.sources.sinks import run_folder
 from salescope.sources.tables import read_landed_sales
 
 _materialized: dict[tuple[int, str], DataFrame] = {}
@@ -24,25 +28,24 @@ def _key(spark: SparkSession, root: str) -> tuple[int, str]:
     return (id(spark), root.rstrip("/"))
 
 
-def clean_sales_of(spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Clean sales of ``root``: the materialized table if there is one, else a fresh plan."""
-    cached = _materialized.get(_key(spark, root))
-    if cached is not None and rules == DEFAULT_RULES:
-        return cached
-    return clean_sales(read_landed_sales(spark, root), rules)
-
-
 def materialize_clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Persist the clean sales of ``root`` for reuse by later jobs of this session."""
+    """Clean the landed table of ``root`` once and return the written clean table."""
     key = _key(spark, root)
     if key not in _materialized:
-        df = clean_sales(read_landed_sales(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-        df.count()
-        _materialized[key] = df
+        path = run_folder(spark, "clean_sales")
+        clean = clean_sales(read_landed_sales(spark, root))
+        clean.write.parquet(path)
+        _materialized[key] = spark.read.schema(clean.schema).parquet(path)
     return _materialized[key]
 
 
+def clean_sales_of(spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Clean sales of ``root``: the session's written clean table, or a fresh plan for other rules."""
+    if rules != DEFAULT_RULES:
+        return clean_sales(read_landed_sales(spark, root), rules)
+    return materialize_clean_sales(spark, root)
+
+
 def release_clean_sales(spark: SparkSession, root: str) -> None:
-    df = _materialized.pop(_key(spark, root), None)
-    if df is not None:
-        df.unpersist()
+    """Forget the session's clean table of ``root``; the next job cleans the landed table again."""
+    _materialized.pop(_key(spark, root), None)
