@@ -9,9 +9,9 @@ become DOUBLE only in the final projection of a query.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 # Decimal types of the money pipeline: input prices and costs, discount
 # fractions, and amounts rounded to cents.
@@ -67,3 +67,21 @@ def percent(num: Column, den: Column, scale: int = 2, num_scale: int = 0, den_sc
 
 def to_double(c: Column) -> Column:
     return c.cast("double")
+
+
+def finalize_metrics(df: DataFrame) -> DataFrame:
+    """Round every DOUBLE column half-up to two places; NaN and infinities become 0, nulls stay null.
+
+    For results computed in floating point elsewhere; the queries of this
+    package already produce exact, rounded values.
+    """
+    out = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+            c = F.when(c.isNull(), F.lit(None).cast("double")).when(
+                finite, F.round(c.cast("decimal(38,10)"), 2).cast("double")
+            ).otherwise(F.lit(0.0))
+        out.append(c.alias(field.name))
+    return df.select(*out)
