@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
+PIECE_TEXTS = 1 << 13
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -110,13 +111,16 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(column: pa.Array, lower: bool = False, size: int = PIECE_BYTES) -> Iterator[Piece]:
-    """Split a string column into pieces of whole texts of about ``size`` bytes, A-Z lower-cased on request."""
+    """Split a string column into pieces of whole texts, about ``size`` bytes and at most ``PIECE_TEXTS`` texts each.
+
+    A-Z are lower-cased on request.
+    """
     if not len(column):
         return
     data, offsets = text_buffers(column)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
+        stop = max(row + 1, min(int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1, row + PIECE_TEXTS))
         body = data[offsets[row] : offsets[stop]]
         yield Piece(row, _LOWER[body] if lower else body, offsets[row : stop + 1] - offsets[row])
         row = stop
