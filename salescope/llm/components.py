@@ -33,14 +33,14 @@ def meetings(keys: DataFrame, tables: WorkTables, most: int = MOST_TOGETHER) ->
         "hub", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", (F.col("part") > F.col("other")).cast("int").alias("side"))
 
 
-def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """One table for each cell, from batches that are sorted by ``CELL``."""
+def whole_cells(batches: Iterator[pa.RecordBatch], by: list[str] = CELL) -> Iterator[pa.Table]:
+    """One table for each group of equal ``by`` columns (integers), from batches in which groups lie together."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        ids = np.stack([batch.column(name).to_numpy() for name in CELL])
+        ids = np.stack([batch.column(name).to_numpy() for name in by])
         cuts = [0, *(np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):
             cell = tuple(ids[:, a].tolist())

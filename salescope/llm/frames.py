@@ -38,6 +38,12 @@ def with_text_columns(
     return docs.mapInArrow(run, schema)
 
 
+def neutral(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns ``c0``, ``c1``, ..., which clash with no name that is added, and their names by the old ones."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.select(*[column(c).alias(n) for c, n in names.items()]), names
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows, chosen by a hash of ``key``; all of them if there are no more than that."""
     total = rows.count()
