@@ -42,7 +42,7 @@ def render(role: Column, text: Column) -> Column:
 
 def parse(formatted: Column) -> Column:
     """The turns of a formatted conversation: an array of structs of ``role`` and ``text``."""
-    blocks = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, F.lit(2**31 - 1))
+    blocks = F.filter(F.split(formatted, r"<\|im_start\|>"), lambda _, place: place > 0)
 
     def turn(block: Column) -> Column:
         line = F.instr(block, "\n")
