@@ -21,7 +21,7 @@ from salescope.llm.components import whole_cells
 from salescope.llm.frames import column, neutral, with_text_columns
 
 WINDOW = 13
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 _HASH_BYTES = 7
 _LAST = np.iinfo(np.int64).max
 
@@ -69,22 +69,27 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.concatenate([c.flatten().to_numpy() for c in bucket["counts"].chunks])
         ids = np.concatenate([c.flatten().to_numpy() for c in bucket["ids"].chunks])
         prints = np.concatenate([c.flatten().to_numpy() for c in bucket["prints"].chunks])
-        packed = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), dtype=np.uint8).reshape(-1, _HASH_BYTES)
-        hashes = np.zeros((len(packed), 8), dtype=np.uint8)
-        hashes[:, :_HASH_BYTES] = packed
+        sent = [(h.as_buffer(), s.as_buffer()) for h, s in zip(bucket["hashes"], bucket["places"])]
+        hashes = np.zeros((int(counts.sum()), 8), dtype=np.uint8)
+        steps, at = np.empty(len(hashes), dtype=np.uint32), 0
+        for packed, places in sent:
+            n = packed.size // _HASH_BYTES
+            hashes[at : at + n, :_HASH_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(n, _HASH_BYTES)
+            steps[at : at + n] = np.frombuffer(places, dtype=np.uint16 if places.size == 2 * n else np.uint32)
+            at += n
         hashes = hashes.view(np.uint64).ravel()
-        steps = [np.frombuffer(s, dtype=np.uint16 if len(h) // _HASH_BYTES * 2 == len(s) else np.uint32)
-                 for h, s in zip(bucket["hashes"].to_pylist(), bucket["places"].to_pylist())]
         entry = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
         order = np.argsort(hashes)
-        sorted_hashes = hashes[order]
-        first = np.flatnonzero(np.concatenate(([True], sorted_hashes[1:] != sorted_hashes[:-1])))
+        hashes = hashes[order]
+        first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+        sizes = np.diff(np.append(first, len(hashes)))
+        del hashes
         owner = ids[entry[order]]
-        least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(owner))))
-        repeated = np.sort(order[owner > least])
+        repeated = np.sort(order[owner > np.repeat(np.minimum.reduceat(owner, first), sizes)])
+        del order, owner
         if not len(repeated):
             continue
-        total = np.cumsum(np.concatenate(steps).astype(np.int64))
+        total = np.cumsum(steps, dtype=np.int64)
         begin = np.concatenate(([0], np.cumsum(counts)[:-1]))
         base = np.where(begin > 0, total[np.maximum(begin - 1, 0)], 0)
         places = (total[repeated] - base[entry[repeated]]).astype(np.int32)
@@ -141,7 +146,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window
     size = docs.select(F.sum(F.octet_length(column(text)).cast("long"))).first()[0] or 0
     buckets = max(2 * spark.sparkContext.defaultParallelism, 1 + size // BUCKET_BYTES)
     sent = rows.select("id", "print", content.alias("text")).mapInArrow(lambda batches: _send(batches, window, buckets), _SENT)
-    repeats = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeats, _REPEATS)
+    repeats = sent.repartition(2 * buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeats, _REPEATS)
     starts = repeats.groupBy("id", "print").agg(F.collect_list("starts").alias("starts"))
     fields = StructType([StructField(names[text], StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
     cut = with_text_columns(rows.join(starts, ["id", "print"], "left"), names[text], fields, lambda texts, batch: _cut(texts, batch.column("starts"), window))
