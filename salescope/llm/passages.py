@@ -1,9 +1,10 @@
 """Removal of passages that documents repeat from earlier ones.
 
-Every window of consecutive words is hashed, and windows are dealt by their
-hash into buckets of bounded size, packed as arrays: one row holds what a
-megabyte of text sends to a bucket. A bucket tells each document which of its
-windows a document with a smaller id holds too; the words under them go.
+Every window of consecutive words is hashed and dealt by the least hash among
+the short word runs inside it. Neighbouring windows mostly share that run, so
+they travel as one row, and equal windows always meet. Read in order of
+document ids, the first time a window is seen is its original; the words under
+all later ones go.
 """
 
 from __future__ import annotations
@@ -14,109 +15,110 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from salescope.llm import words as W
-from salescope.llm.components import whole_cells
 from salescope.llm.frames import column, neutral, with_text_columns
 
 WINDOW = 13
-BUCKET_BYTES = 16 << 20
-_HASH_BYTES = 7
+GRAM = 4
 _LAST = np.iinfo(np.int64).max
+_GOLD = np.uint64(0x9E3779B97F4A7C15)
 
-_SENT = StructType([
-    StructField("bucket", IntegerType()), StructField("ids", ArrayType(LongType())), StructField("prints", ArrayType(IntegerType())),
-    StructField("counts", ArrayType(IntegerType())), StructField("hashes", BinaryType()), StructField("places", BinaryType()),
-])
-_REPEATS = StructType([StructField("id", LongType()), StructField("print", IntegerType()), StructField("starts", ArrayType(IntegerType()))])
+_RUNS = StructType([
+    StructField("key", LongType()), StructField("id", LongType()), StructField("print", IntegerType()), StructField("start", IntegerType()), StructField("hashes", BinaryType())])
+_REPEATS = StructType([StructField("id", LongType()), StructField("print", IntegerType()), StructField("span", LongType())])
 
 
-def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The window hashes of every piece of text, as one row for each bucket."""
+def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The window hashes of every text, cut into runs that share their least word run."""
+    gram = min(GRAM, window)
     for batch in batches:
-        ids, prints = batch.column(0).fill_null(_LAST).to_numpy(), batch.column(1).to_numpy()
+        ids, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for piece in W.pieces(batch.column(2)):
             words = W.find_words(piece, W.WHITESPACE)
             at = np.flatnonzero(W.window_starts(words, window))
             if not len(at):
                 continue
-            hashes = W.window_hashes(W.word_hashes(piece, words), window)[at]
-            text_of = words.text_of()[at]
-            place = (at - words.first[text_of]).astype(np.uint32)
-            bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            bucket, hashes, place, text_of = bucket[order], hashes[order], place[order], text_of[order]
-            packed = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES])
-            cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
-            rows = []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                texts, counts = np.unique(text_of[a:b], return_counts=True)
-                step = np.diff(place[a:b], prepend=np.uint32(0))
-                step[np.cumsum(counts)[:-1]] = place[a:b][np.cumsum(counts)[:-1]]
-                small = np.uint16 if step.max() < 1 << 16 else np.uint32
-                rows.append((int(bucket[a]), ids[piece.row + texts], prints[piece.row + texts], counts, packed[a:b].tobytes(), step.astype(small).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_SENT)], _SENT.names)
-
-
-_ARROW_SENT = pa.schema([
-    ("bucket", pa.int32()), ("ids", pa.list_(pa.int64())), ("prints", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())), ("hashes", pa.binary()), ("places", pa.binary())])
+            hashes = W.word_hashes(piece, words)
+            grams, n = W.window_hashes(hashes, gram), len(hashes) - window + 1
+            least = grams[:n].copy()
+            for k in range(1, window - gram + 1):
+                np.minimum(least, grams[k : k + n], out=least)
+            least = least[at]
+            sent = (W.window_hashes(hashes, window)[at] >> np.uint64(32)).astype(np.uint32)
+            first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1] + 1) | (least[1:] != least[:-1]))))
+            text_of = np.searchsorted(words.first, at[first], side="right") - 1
+            offsets = (np.append(first, len(at)) * 4).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(least[first].view(np.int64)), pa.array(ids[piece.row + text_of]), pa.array(prints[piece.row + text_of]),
+                pa.array((at[first] - words.first[text_of]).astype(np.int32)),
+                pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(sent)]),
+            ], _RUNS.names)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of every document that a document with a smaller id holds too."""
-    for bucket in whole_cells(batches, ["bucket"]):
-        counts = np.concatenate([c.flatten().to_numpy() for c in bucket["counts"].chunks])
-        ids = np.concatenate([c.flatten().to_numpy() for c in bucket["ids"].chunks])
-        prints = np.concatenate([c.flatten().to_numpy() for c in bucket["prints"].chunks])
-        sent = [(h.as_buffer(), s.as_buffer()) for h, s in zip(bucket["hashes"], bucket["places"])]
-        hashes = np.zeros((int(counts.sum()), 8), dtype=np.uint8)
-        steps, at = np.empty(len(hashes), dtype=np.uint32), 0
-        for packed, places in sent:
-            n = packed.size // _HASH_BYTES
-            hashes[at : at + n, :_HASH_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(n, _HASH_BYTES)
-            steps[at : at + n] = np.frombuffer(places, dtype=np.uint16 if places.size == 2 * n else np.uint32)
-            at += n
-        hashes = hashes.view(np.uint64).ravel()
-        entry = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-        sizes = np.diff(np.append(first, len(hashes)))
-        del hashes
-        owner = ids[entry[order]]
-        repeated = np.sort(order[owner > np.repeat(np.minimum.reduceat(owner, first), sizes)])
-        del order, owner
+    """Stretches of windows that a smaller id holds too, from runs in order of key and id.
+
+    Of earlier batches only the windows of the last key are kept, once each.
+    """
+    seen, owners, last = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, ids, prints, start = (batch.column(i).to_numpy() for i in range(4))
+        packed = batch.column(4).cast(pa.large_binary())
+        offsets = np.frombuffer(packed.buffers()[1], dtype=np.int64)[packed.offset : packed.offset + len(packed) + 1]
+        values = np.frombuffer(packed.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.uint32)
+        sizes = np.diff(offsets) // 4
+        run = np.repeat(np.arange(len(key)), sizes)
+        windows = W.mix((key.view(np.uint64) * _GOLD)[run] + values)
+        order = np.argsort(windows, kind="stable")
+        first = np.flatnonzero(np.concatenate(([True], windows[order][1:] != windows[order][:-1])))
+        distinct, owner = windows[order[first]], ids[run[order[first]]]
+        if len(seen):
+            at = np.minimum(np.searchsorted(seen, distinct), len(seen) - 1)
+            owner = np.where(seen[at] == distinct, owners[at], owner)
+        original = np.empty(len(order), dtype=np.int64)
+        original[order] = np.repeat(owner, np.diff(np.append(first, len(order))))
+        of_last = key[run[order[first]]] == key[-1]
+        if last == key[-1] and len(seen):
+            known, where = np.unique(np.concatenate((seen, distinct[of_last])), return_index=True)
+            seen, owners = known, np.concatenate((owners, owner[of_last]))[where]
+        else:
+            seen, owners = distinct[of_last], owner[of_last]
+        last = key[-1]
+        repeated = np.flatnonzero(ids[run] > original)
         if not len(repeated):
             continue
-        total = np.cumsum(steps, dtype=np.int64)
-        begin = np.concatenate(([0], np.cumsum(counts)[:-1]))
-        base = np.where(begin > 0, total[np.maximum(begin - 1, 0)], 0)
-        places = (total[repeated] - base[entry[repeated]]).astype(np.int32)
-        found, sizes = np.unique(entry[repeated], return_counts=True)
-        for a in range(0, len(found), 1 << 12):
-            rows, n = found[a : a + (1 << 12)], sizes[a : a + (1 << 12)]
-            skip = int(sizes[:a].sum())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids[rows]), pa.array(prints[rows]), W.list_array(places[skip : skip + int(n.sum())], n)], _REPEATS.names)
+        opens = np.concatenate(([True], (repeated[1:] != repeated[:-1] + 1) | (run[repeated[1:]] != run[repeated[:-1]])))
+        closes = np.append(opens[1:], True)
+        place = start[run] + np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
+        rows = run[repeated[opens]]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(ids[rows]), pa.array(prints[rows]), pa.array(place[repeated[opens]] << 32 | place[repeated[closes]])], _REPEATS.names)
 
 
-def _cut(texts: pa.Array, starts: pa.Array, window: int) -> list[pa.Array]:
-    """The texts without the words under the windows that begin at ``starts``, with their numbers of words and of removed words."""
+def _cut(texts: pa.Array, spans: pa.Array, window: int) -> list[pa.Array]:
+    """The texts without the words under the windows in ``spans``, with their numbers of words and of removed words.
+
+    A span packs the first words of its first and last window.
+    """
     out, n_words, n_removed = texts.to_pylist(), [], []
-    held = starts.to_pylist() if starts.null_count < len(starts) else [None] * len(starts)
+    at = np.concatenate(([0], np.cumsum(spans.value_lengths().fill_null(0).to_numpy())))
+    packed = spans.flatten().to_numpy()
     for piece in W.pieces(texts):
         words = W.find_words(piece, W.WHITESPACE)
         n_words.append(words.counts())
         removed = np.zeros(len(piece), dtype=np.int64)
         for i in range(len(piece)):
-            if not held[piece.row + i]:
+            held = packed[at[piece.row + i] : at[piece.row + i + 1]]
+            if not len(held):
                 continue
             begin, end = int(words.first[i]), int(words.first[i + 1])
             edges = np.zeros(end - begin + 1, dtype=np.int64)
-            places = np.unique(np.concatenate(held[piece.row + i]))
-            edges[places] += 1
-            edges[places + window] -= 1
+            np.add.at(edges, held >> 32, 1)
+            np.subtract.at(edges, (held & 0xFFFFFFFF) + window, 1)
             gone = np.cumsum(edges[:-1]) > 0
             removed[i] = gone.sum()
             turn = np.diff(gone.astype(np.int8), prepend=0, append=0)
@@ -142,13 +144,10 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window
     rows, names = neutral(docs)
     content, number = column(names[text]), column(names[key]).cast("long")
     rows = rows.withColumn("id", F.coalesce(number, F.lit(_LAST))).withColumn("print", F.shiftright(F.xxhash64(content), 32).cast("int"))
-    spark = docs.sparkSession
-    size = docs.select(F.sum(F.octet_length(column(text)).cast("long"))).first()[0] or 0
-    buckets = max(2 * spark.sparkContext.defaultParallelism, 1 + size // BUCKET_BYTES)
-    sent = rows.select("id", "print", content.alias("text")).mapInArrow(lambda batches: _send(batches, window, buckets), _SENT)
-    repeats = sent.repartition(2 * buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_repeats, _REPEATS)
-    starts = repeats.groupBy("id", "print").agg(F.collect_list("starts").alias("starts"))
+    runs = rows.select("id", "print", content.alias("text")).mapInArrow(lambda batches: _runs(batches, window), _RUNS)
+    repeats = runs.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_repeats, _REPEATS)
+    spans = repeats.groupBy("id", "print").agg(F.collect_list("span").alias("spans"))
     fields = StructType([StructField(names[text], StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    cut = with_text_columns(rows.join(starts, ["id", "print"], "left"), names[text], fields, lambda texts, batch: _cut(texts, batch.column("starts"), window))
+    cut = with_text_columns(rows.join(spans, ["id", "print"], "left"), names[text], fields, lambda texts, batch: _cut(texts, batch.column("spans"), window))
     kept = [column(n).alias(c) for c, n in names.items() if c.lower() not in {"n_words", "n_removed"}]
     return cut.select(*kept, "n_words", "n_removed")
