@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import contamination, language, mixture, overlap, passages
-from salescope.llm.frames import WorkTables
+from salescope.llm.frames import WorkTables, neutral
 from salescope.sources.tables import read_table
 
 LEAST_LANGUAGE_SCORE = 0.25
@@ -18,8 +18,10 @@ LEAST_LANGUAGE_SCORE = 0.25
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is clearly in a language that the labelled documents are in."""
-    judged = language.identify_language(docs.select(F.struct("*").alias("row"), "text"), language.learn_languages(docs))
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
+    rows, names = neutral(docs)
+    judged = language.identify_language(rows, language.learn_languages(docs), names["text"])
+    kept = judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return kept.select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ HASHES = 3
 NGRAM_BYTES = (3, 5)
 LEAST_SHARE = 2e-6
 MOST_LANGUAGES = 64
+# A text has three n-grams for every byte, so it is worked through in smaller pieces.
+PIECE_BYTES = 1 << 18
 
 RESULT = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 _GRAMS = StructType([StructField("lang", StringType()), StructField("gram", LongType()), StructField("n", LongType())])
@@ -93,7 +95,7 @@ class LanguageFilters:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score of every text: the share of its n-grams that the language holds."""
         names, scores = [], []
-        for piece in W.pieces(texts, lower=True):
+        for piece in W.pieces(texts, lower=True, size=PIECE_BYTES):
             hashes, owners = _ngrams(piece)
             masks, n = self.masks(hashes), np.bincount(owners, minlength=len(piece))
             held = np.stack([np.bincount(owners, (masks >> masks.dtype.type(k)) & masks.dtype.type(1), len(piece)) for k in range(len(self.languages))])
@@ -126,7 +128,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
         for batch in batches:
             names = batch.column(2).dictionary_encode()
             label = names.indices.to_numpy()
-            for piece in W.pieces(batch.column(1), lower=True):
+            for piece in W.pieces(batch.column(1), lower=True, size=PIECE_BYTES):
                 hashes, owners = _ngrams(piece)
                 own = label[piece.row + owners]
                 for k in np.unique(own):
