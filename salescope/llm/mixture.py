@@ -127,6 +127,7 @@ def mix_sources(
     targets = source_targets({real(s): n for s, n in totals.items()}, weights, share, copies)
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("mix_size")
         name = rows["mix_source"].iloc[0]
         size, target = totals[name], targets[real(name)]
         whole = min(copies, int(target // size)) if size else 0
