@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FOUR_DIGIT_YEAR = r"^\s*[0-9]{4}(?![0-9])"
 ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -20,4 +21,4 @@ def lenient_date(c: Column) -> Column:
     (missing parts are 1), optionally followed by a space or ``T`` and a time
     part, which is ignored. Impossible dates and other shapes are null.
     """
-    return c.try_cast("date")
+    return F.when(c.rlike(FOUR_DIGIT_YEAR), c.try_cast("date"))

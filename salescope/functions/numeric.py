@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 # Decimal types of the money pipeline: input prices and costs, discount
-# fractions, and amounts rounded to cents.
-PRICE = DecimalType(18, 4)
+# fractions, amounts rounded to cents, and money as the source sent it. They
+# leave room for any amount that a bad record can bring, since an overflow
+# would end the whole job.
+PRICE = DecimalType(20, 6)
 FRACTION = DecimalType(7, 6)
-CENTS = DecimalType(18, 2)
+CENTS = DecimalType(28, 2)
+SOURCE_MONEY = DecimalType(38, 8)
 WIDE_INT = DecimalType(38, 0)
 
 
 def as_price(c: Column) -> Column:
-    """DOUBLE to DECIMAL(18,4); NaN, infinity and overflow become null."""
+    """DOUBLE to DECIMAL(20,6); NaN, infinity and overflow become null."""
     return c.try_cast(PRICE)
 
 

@@ -7,27 +7,30 @@ lines all stay and a null operand gives a null revenue or profit.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from salescope.functions.dates import lenient_date
-from salescope.functions.numeric import round_cents
+from salescope.functions.numeric import CENTS, PRICE, round_cents
 from salescope.schema import LEDGER_COLUMNS
 from salescope.sources.csv import read_ledger_csv
 from salescope.sources.sinks import publish_partitioned
 
+log = logging.getLogger(__name__)
+
 # Ledger discounts are not validated, so their type leaves room for percents.
-LEDGER_PRICE = DecimalType(14, 4)
-LEDGER_DISCOUNT = DecimalType(9, 6)
+LEDGER_DISCOUNT = DecimalType(12, 6)
 PARTITION_COLUMNS = ("region", "category")
 CURATED_COLUMNS = [*LEDGER_COLUMNS, "revenue", "profit"]
 
 
 def ledger_revenue(df: DataFrame) -> DataFrame:
     """Add ``revenue`` and ``profit``, exact half-up to cents; a null operand gives null."""
-    price = F.col("unit_price").try_cast(LEDGER_PRICE)
-    cost = F.col("unit_cost").try_cast(LEDGER_PRICE)
+    price = F.col("unit_price").try_cast(PRICE)
+    cost = F.col("unit_cost").try_cast(PRICE)
     discount = F.col("discount").try_cast(LEDGER_DISCOUNT)
     quantity = F.col("quantity").cast("decimal(10,0)")
     revenue = round_cents(price * quantity * (F.lit(1) - discount))
@@ -57,7 +60,9 @@ def ledger_rejections(df: DataFrame) -> DataFrame:
 
 def curate_and_publish(spark: SparkSession, csv_path: str, output_path: str) -> int:
     """Read the ledger CSV, curate it and replace ``output_path`` with it; return the rows written."""
-    return publish_partitioned(curate_ledger(read_ledger_csv(spark, csv_path)), output_path, PARTITION_COLUMNS)
+    written = publish_partitioned(curate_ledger(read_ledger_csv(spark, csv_path)), output_path, PARTITION_COLUMNS)
+    log.info("%d ledger lines written to %s", written, output_path)
+    return written
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
@@ -77,8 +82,8 @@ def partition_totals(curated: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum(F.col("revenue").cast("decimal(18,2)")).cast("double").alias("revenue"),
-            F.sum(F.col("profit").cast("decimal(18,2)")).cast("double").alias("profit"),
+            F.sum(F.col("revenue").cast(CENTS)).cast("double").alias("revenue"),
+            F.sum(F.col("profit").cast(CENTS)).cast("double").alias("profit"),
         )
         .orderBy(F.col("region").asc_nulls_first(), F.col("category").asc_nulls_first())
     )

@@ -15,7 +15,7 @@ from salescope.functions.numeric import CENTS, exact_ratio, percent
 
 
 def money(name: str) -> Column:
-    """A clean DOUBLE money column as an exact DECIMAL(18,2)."""
+    """A clean DOUBLE money column as an exact DECIMAL(28,2)."""
     return F.col(name).cast(CENTS)
 
 
