@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         folder = tempfile.mkdtemp(prefix="salescope-")
         spark.sparkContext.setCheckpointDir(folder)
         return folder
@@ -42,6 +43,28 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Publish a micro-batch as ``path/batch_id=<n>``, once and as a whole.
+
+    The rows are written to a hidden folder first and appear by one rename, so
+    readers never see half a batch. A replayed batch is computed again, since
+    its stateful operators must commit their state, but what was published
+    under its ID stays as it is: its files keep their names, and streams that
+    read them never count them twice. Each path needs a single writer, which a
+    streaming query is.
+    """
+    spark = df.sparkSession
+    attempt = f"{path}/_attempts/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(attempt), hadoop.Path(f"{path}/batch_id={batch_id}")
+    store = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(target):
+        store.delete(source, True)
+    elif not store.rename(source, target):
+        raise OSError(f"cannot publish {target}")
+
+
 def publish_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> int:
     """Replace the whole folder ``path`` with ``df`` partitioned by ``partition_by``; return rows written.
 
