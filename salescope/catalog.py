@@ -5,7 +5,8 @@ folder cleans the landed table and writes the result as Parquet to a fresh
 folder under the session's shared folder (``spark.checkpoint.dir``); later
 jobs of the session read that table. The written table cuts the lineage, so
 a lost executor never forces the cleaning to run again, and its files split
-into as many scan tasks as the cluster needs.
+into as many scan tasks as the cluster needs. It is partitioned by order month,
+so date filters read only their months.
 
 The table is a snapshot: call ``release_clean_sales`` after the landed table
 changes. ``clean_sales`` in ``operators.cleaning`` is always available for a
@@ -21,11 +22,11 @@ from salescope.schema import DEFAULT_RULES, CleaningRules
 from salescope.sources.sinks import run_folder
 from salescope.sources.tables import read_landed_sales
 
-_materialized: dict[tuple[int, str], DataFrame] = {}
+_materialized: dict[tuple[str, str], DataFrame] = {}
 
 
-def _key(spark: SparkSession, root: str) -> tuple[int, str]:
-    return (id(spark), root.rstrip("/"))
+def _key(spark: SparkSession, root: str) -> tuple[str, str]:
+    return (spark.sparkContext.applicationId, root.rstrip("/"))
 
 
 def materialize_clean_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -34,8 +35,8 @@ def materialize_clean_sales(spark: SparkSession, root: str) -> DataFrame:
     if key not in _materialized:
         path = run_folder(spark, "clean_sales")
         clean = clean_sales(read_landed_sales(spark, root))
-        clean.write.parquet(path)
-        _materialized[key] = spark.read.schema(clean.schema).parquet(path)
+        clean.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(path)
+        _materialized[key] = spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
     return _materialized[key]
 
 

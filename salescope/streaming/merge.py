@@ -1,26 +1,27 @@
 """Incremental merge of daily landed sales into the clean table, keyed by transaction ID.
 
 Each ingest day (UTC date of ``ingested_at``) becomes one delta partition of
-the table: for every raw transaction ID landed that day, its winning copy
-(latest ``ingested_at``, ties to the least record by the other source
-columns) either cleaned, or a tombstone when it fails validation. The
-current table is, per ID, the delta of the latest day that carried it,
-tombstones removed; so new IDs are inserted, re-sent corrections replace
-earlier versions and IDs whose latest copy fails disappear.
-
-A day's delta depends only on that day's rows, so re-applying a day
-rewrites identical content, and a restart skips days already committed.
-Days are written as partitions of one table in one job; reading the
-current state is one aggregate per ID (partial aggregation keeps a key with
-many versions cheap).
+the table. It holds an arrival record for every raw transaction ID landed that
+day and, where the day's winning copy (latest ``ingested_at``, ties to the least
+record by the other source columns) passes validation, its cleaned row. The
+current table is, per ID, what the latest day that carried it says: new IDs are
+inserted, re-sent corrections replace earlier versions and IDs whose latest copy
+fails disappear.
+
+Every record carries a digest of its day's landed rows. A day is done when the
+table has it with the digest of what has landed, so an unchanged day is skipped,
+and a day that grew is merged again. Pending days are applied in date order, a
+run of days per commit; a restart resumes after the last committed run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from salescope.operators.cleaning import clean_deduplicated, dedupe_transactions
 from salescope.operators.quality import utc_date
@@ -28,11 +29,19 @@ from salescope.schema import CLEAN_COLUMNS, DEFAULT_RULES, SOURCE_COLUMNS, Clean
 
 DAY = "ingest_day"
 KEY = "merge_key"
-DELETED = "deleted"
+DIGEST = "day_digest"
+PASSED = "passed"
+
+
+def day_digests(landed: DataFrame) -> DataFrame:
+    """Per ingest day, a digest of its rows that does not depend on their order."""
+    row = F.xxhash64(*SOURCE_COLUMNS, "ingested_at").cast("decimal(38,0)")
+    digest = F.concat_ws(":", F.count(F.lit(1)), F.sum(row))
+    return landed.groupBy(utc_date(F.col("ingested_at")).alias(DAY)).agg(digest.alias(DIGEST))
 
 
 def day_deltas(landed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Delta records of every ingest day in ``landed``: cleaned winners and tombstones."""
+    """Delta records of every ingest day in ``landed``: an arrival record per ID and the cleaned winners."""
     dated = landed.select(
         *SOURCE_COLUMNS,
         "ingested_at",
@@ -43,56 +52,55 @@ def day_deltas(landed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     winners = dedupe_transactions(dated, key=[DAY, "transaction_id"], order_by=order).withColumn(
         KEY, F.col("transaction_id")
     )
-    cleaned = clean_deduplicated(winners, rules, extra=["ingested_at", DAY, KEY])
-    passed = cleaned.withColumn(DELETED, F.lit(False))
-    kept = cleaned.select(F.col(DAY).alias("_d"), F.col(KEY).alias("_k"))
-    failed = winners.join(
-        kept, (winners[DAY] == kept["_d"]) & winners[KEY].eqNullSafe(kept["_k"]), "left_anti"
-    ).select(
-        *[F.lit(None).cast(passed.schema[c].dataType).alias(c) for c in CLEAN_COLUMNS],
-        "ingested_at",
-        DAY,
-        KEY,
-        F.lit(True).alias(DELETED),
-    )
-    return passed.unionByName(failed)
+    cleaned = clean_deduplicated(winners, rules, extra=["ingested_at", DAY, KEY]).withColumn(PASSED, F.lit(True))
+    arrivals = dated.select(DAY, F.col("transaction_id").alias(KEY)).distinct().withColumn(PASSED, F.lit(False))
+    return cleaned.unionByName(arrivals, allowMissingColumns=True)
 
 
 def committed_days(spark: SparkSession, table_path: str) -> DataFrame:
-    """Ingest days already applied to the table at ``table_path`` (none when it does not exist yet)."""
+    """Ingest days in the table at ``table_path`` with their digests (none when it does not exist yet)."""
     try:
-        return spark.read.parquet(table_path).select(DAY).distinct()
+        return spark.read.parquet(table_path).select(DAY, DIGEST).distinct()
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], StructType([StructField(DAY, DateType(), True)]))
+        return spark.createDataFrame([], StructType([StructField(DAY, DateType()), StructField(DIGEST, StringType())]))
 
 
-def apply_days(spark: SparkSession, landed: DataFrame, table_path: str, rules: CleaningRules = DEFAULT_RULES) -> None:
-    """Apply every ingest day of ``landed`` not yet in the table.
+def apply_days(
+    spark: SparkSession,
+    landed: DataFrame,
+    table_path: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    days_per_commit: int = 200,
+) -> list[dt.date]:
+    """Apply the ingest days of ``landed`` that the table lacks or has with other rows; return them.
 
-    Days already committed are skipped, so re-running after a failure
-    resumes after the last committed day and never changes applied days.
-    Pending days are written as partitions in one job; each day's partition
-    is replaced as a whole if it is written again.
+    ``landed`` holds whole days. Each commit replaces the partitions of up to
+    ``days_per_commit`` days, in date order; the list of pending days is the only
+    thing that reaches Spark's driver.
     """
-    done = committed_days(spark, table_path)
-    pending = landed.withColumn("_day", utc_date(F.col("ingested_at"))).join(
-        done.withColumnRenamed(DAY, "_day"), "_day", "left_anti"
-    ).drop("_day")
-    (
-        day_deltas(pending, rules)
-        .hint("rebalance", DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(table_path)
-    )
+    digests = day_digests(landed)
+    pending = digests.join(committed_days(spark, table_path), [DAY, DIGEST], "left_anti")
+    days = sorted(r[0] for r in pending.select(DAY).collect())
+    for i in range(0, len(days), days_per_commit):
+        run = days[i : i + days_per_commit]
+        rows = landed.filter(utc_date(F.col("ingested_at")).isin(run))
+        (
+            day_deltas(rows, rules)
+            .join(F.broadcast(digests.filter(F.col(DAY).isin(run))), DAY)
+            .hint("rebalance", DAY)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(table_path)
+        )
+    return days
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged clean table: per transaction ID, the latest day's version unless it is a tombstone."""
-    deltas = spark.read.parquet(table_path)
-    payload = [*CLEAN_COLUMNS, "ingested_at", DELETED]
-    latest = deltas.groupBy(KEY).agg(F.max_by(F.struct(*payload), F.col(DAY)).alias("_v"))
-    return latest.filter(~F.col("_v." + DELETED)).select(*[F.col(f"_v.{c}").alias(c) for c in [*CLEAN_COLUMNS, "ingested_at"]])
+    """The merged clean table: per transaction ID, the latest day's cleaned row, if that day's copy passed."""
+    columns = [*CLEAN_COLUMNS, "ingested_at"]
+    latest = F.max_by(F.struct(PASSED, *columns), F.struct(DAY, PASSED)).alias("_v")
+    found = spark.read.parquet(table_path).groupBy(KEY).agg(latest).filter(f"_v.{PASSED}")
+    return found.select(*[F.col(f"_v.{c}").alias(c) for c in columns])

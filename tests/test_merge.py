@@ -33,10 +33,22 @@ def test_merge_days(spark, scratch):
     merge.apply_days(spark, day1, table)
     assert state(spark, table) == [("A", 2, "Completed"), ("B", 2, "Completed"), ("C", 4, "Completed")]
     # Re-applying the same day changes nothing.
-    merge.apply_days(spark, day1, table)
+    assert merge.apply_days(spark, day1, table) == []
     assert state(spark, table) == [("A", 2, "Completed"), ("B", 2, "Completed"), ("C", 4, "Completed")]
     day2 = landed(spark, ({"transaction_id": "A", "order_status": "Returned"}, dt.datetime(2024, 1, 16, 1)),
                   ({"transaction_id": "B", "quantity": 0}, dt.datetime(2024, 1, 16, 2)),
                   ({"transaction_id": "D"}, dt.datetime(2024, 1, 16, 3)))
     merge.apply_days(spark, day1.unionByName(day2), table)
     assert state(spark, table) == [("A", 2, "Returned"), ("C", 4, "Completed"), ("D", 2, "Completed")]
+
+
+def test_a_day_that_grew_is_merged_again(spark, scratch):
+    table = f"{scratch}/clean"
+    day1 = landed(spark, ({"transaction_id": "A"}, dt.datetime(2024, 1, 15, 1)))
+    day2 = landed(spark, ({"transaction_id": "A", "quantity": 3}, dt.datetime(2024, 1, 16, 1)))
+    first, second = dt.date(2024, 1, 15), dt.date(2024, 1, 16)
+    assert merge.apply_days(spark, day1.unionByName(day2), table, days_per_commit=1) == [first, second]
+    more = landed(spark, ({"transaction_id": "B"}, dt.datetime(2024, 1, 15, 9)),
+                  ({"transaction_id": "A", "quantity": 7}, dt.datetime(2024, 1, 15, 9)))
+    assert merge.apply_days(spark, day1.unionByName(day2).unionByName(more), table) == [first]
+    assert state(spark, table) == [("A", 3, "Completed"), ("B", 2, "Completed")]

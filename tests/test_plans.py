@@ -7,7 +7,7 @@ from salescope import jobs
 
 ANALYTICS = [
     "overview_kpis", "region_performance", "monthly_sales", "top_products_by_revenue", "recent_transactions",
-    "customer_summary", "product_summary", "discount_analysis", "overview_by_filter_request", "product_monthly_top5",
+    "customer_summary", "product_summary", "discount_analysis", "dashboard_kpis_by_request", "product_monthly_top5",
 ]
 
 
@@ -18,7 +18,7 @@ def plan(df):
 @pytest.mark.parametrize("name", ANALYTICS)
 def test_no_python_evaluation(spark, name):
     text = plan(getattr(jobs, name)(spark, data_root("sf0.001")))
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "Python" not in text and "InPandas" not in text
 
 
 @pytest.mark.parametrize("name", ["top_products_by_revenue", "top_customers", "recent_transactions"])
@@ -30,3 +30,8 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan(jobs.late_arrival_profile(spark, data_root("sf0.001")))
     scan = text[text.index("ReadSchema"):].split("\n")[0]
     assert "order_date" in scan and "ingested_at" in scan and "customer_name" not in scan
+
+
+def test_date_filter_reads_only_its_months(spark):
+    text = plan(jobs.overview_kpis_filtered(spark, data_root("sf0.001")))
+    assert "year_month" in text[text.index("PartitionFilters"):].split("]")[0]
