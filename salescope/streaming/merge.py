@@ -31,6 +31,7 @@ DAY = "ingest_day"
 KEY = "merge_key"
 DIGEST = "day_digest"
 PASSED = "passed"
+DAY_LOG = StructType([StructField(DAY, DateType()), StructField(DIGEST, StringType())])
 
 
 def day_digests(landed: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def committed_days(spark: SparkSession, table_path: str) -> DataFrame:
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], StructType([StructField(DAY, DateType()), StructField(DIGEST, StringType())]))
+        return spark.createDataFrame([], DAY_LOG)
 
 
 def apply_days(
@@ -72,30 +73,30 @@ def apply_days(
     landed: DataFrame,
     table_path: str,
     rules: CleaningRules = DEFAULT_RULES,
-    days_per_commit: int = 200,
+    days_per_commit: int = 1000,
 ) -> list[dt.date]:
     """Apply the ingest days of ``landed`` that the table lacks or has with other rows; return them.
 
     ``landed`` holds whole days. Each commit replaces the partitions of up to
-    ``days_per_commit`` days, in date order; the list of pending days is the only
-    thing that reaches Spark's driver.
+    ``days_per_commit`` days, in date order; the pending days and their digests
+    are all that reaches Spark's driver.
     """
-    digests = day_digests(landed)
-    pending = digests.join(committed_days(spark, table_path), [DAY, DIGEST], "left_anti")
-    days = sorted(r[0] for r in pending.select(DAY).collect())
+    pending = day_digests(landed).join(committed_days(spark, table_path), [DAY, DIGEST], "left_anti")
+    days = sorted(tuple(r) for r in pending.select(DAY, DIGEST).collect())
     for i in range(0, len(days), days_per_commit):
-        run = days[i : i + days_per_commit]
-        rows = landed.filter(utc_date(F.col("ingested_at")).isin(run))
+        run = spark.createDataFrame(days[i : i + days_per_commit], DAY_LOG)
+        rows = landed.withColumn("_day", utc_date(F.col("ingested_at")))
+        rows = rows.join(F.broadcast(run), rows["_day"] == run[DAY], "left_semi").drop("_day")
         (
             day_deltas(rows, rules)
-            .join(F.broadcast(digests.filter(F.col(DAY).isin(run))), DAY)
+            .join(F.broadcast(run), DAY)
             .hint("rebalance", DAY)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
             .parquet(table_path)
         )
-    return days
+    return [day for day, _ in days]
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
