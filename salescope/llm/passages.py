@@ -2,9 +2,11 @@
 
 Every window of consecutive words is hashed and dealt by the least hash among
 the short word runs inside it. Neighbouring windows mostly share that run, so
-they travel as one row, and equal windows always meet. Read in order of
-document ids, the first time a window is seen is its original; the words under
-all later ones go.
+they travel as one row, and equal windows always meet. That hash only deals the
+rows out: windows are told apart by 64 bits of their own, so that even those
+that share a frequent word run are not mixed up. Read in order of document ids,
+the first time a window is seen is its original; the words under all later ones
+go.
 """
 
 from __future__ import annotations
@@ -23,15 +25,17 @@ from salescope.llm.frames import column, neutral, with_text_columns
 WINDOW = 13
 GRAM = 4
 _LAST = np.iinfo(np.int64).max
-_GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 _RUNS = StructType([
-    StructField("key", LongType()), StructField("id", LongType()), StructField("print", IntegerType()), StructField("start", IntegerType()), StructField("hashes", BinaryType())])
+    StructField("key", IntegerType()), StructField("id", LongType()), StructField("place", LongType()), StructField("hashes", BinaryType())])
 _REPEATS = StructType([StructField("id", LongType()), StructField("print", IntegerType()), StructField("span", LongType())])
 
 
 def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The window hashes of every text, cut into runs that share their least word run."""
+    """The window hashes of every text, cut into runs that share their least word run.
+
+    ``place`` packs the text's print and the first word of the run.
+    """
     gram = min(GRAM, window)
     for batch in batches:
         ids, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -46,13 +50,13 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             for k in range(1, window - gram + 1):
                 np.minimum(least, grams[k : k + n], out=least)
             least = least[at]
-            sent = (W.window_hashes(hashes, window)[at] >> np.uint64(32)).astype(np.uint32)
+            sent = W.window_hashes(hashes, window)[at]
             first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1] + 1) | (least[1:] != least[:-1]))))
             text_of = np.searchsorted(words.first, at[first], side="right") - 1
-            offsets = (np.append(first, len(at)) * 4).astype(np.int32)
+            offsets = (np.append(first, len(at)) * 8).astype(np.int32)
+            place = prints[piece.row + text_of].astype(np.int64) << 32 | (at[first] - words.first[text_of])
             yield pa.RecordBatch.from_arrays([
-                pa.array(least[first].view(np.int64)), pa.array(ids[piece.row + text_of]), pa.array(prints[piece.row + text_of]),
-                pa.array((at[first] - words.first[text_of]).astype(np.int32)),
+                pa.array(least[first].astype(np.uint32).view(np.int32)), pa.array(ids[piece.row + text_of]), pa.array(place),
                 pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(sent)]),
             ], _RUNS.names)
 
@@ -66,13 +70,12 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        key, ids, prints, start = (batch.column(i).to_numpy() for i in range(4))
-        packed = batch.column(4).cast(pa.large_binary())
+        key, ids, place = (batch.column(i).to_numpy() for i in range(3))
+        packed = batch.column(3).cast(pa.large_binary())
         offsets = np.frombuffer(packed.buffers()[1], dtype=np.int64)[packed.offset : packed.offset + len(packed) + 1]
-        values = np.frombuffer(packed.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.uint32)
-        sizes = np.diff(offsets) // 4
+        windows = np.frombuffer(packed.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.uint64)
+        sizes = np.diff(offsets) // 8
         run = np.repeat(np.arange(len(key)), sizes)
-        windows = W.mix((key.view(np.uint64) * _GOLD)[run] + values)
         order = np.argsort(windows, kind="stable")
         first = np.flatnonzero(np.concatenate(([True], windows[order][1:] != windows[order][:-1])))
         distinct, owner = windows[order[first]], ids[run[order[first]]]
@@ -93,10 +96,10 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         opens = np.concatenate(([True], (repeated[1:] != repeated[:-1] + 1) | (run[repeated[1:]] != run[repeated[:-1]])))
         closes = np.append(opens[1:], True)
-        place = start[run] + np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
+        word = (place & 0xFFFFFFFF)[run] + np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
         rows = run[repeated[opens]]
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids[rows]), pa.array(prints[rows]), pa.array(place[repeated[opens]] << 32 | place[repeated[closes]])], _REPEATS.names)
+            pa.array(ids[rows]), pa.array((place[rows] >> 32).astype(np.int32)), pa.array(word[repeated[opens]] << 32 | word[repeated[closes]])], _REPEATS.names)
 
 
 def _cut(texts: pa.Array, spans: pa.Array, window: int) -> list[pa.Array]:

@@ -81,6 +81,17 @@ def test_repeated_passages_match_plain_search(docs):
     assert any(e[2] for e in expected)
 
 
+def test_different_passages_with_a_common_start_stay(spark):
+    """Made-up passages whose hashes agree in the upper 32 bits and in the least word run."""
+    texts = [
+        "yam yam bay zoo elm log rye fir yam ivy jay rye vat", "yam yam bay zoo fir web fir bay rye dew pea net jay",
+        "yam yam bay zoo cod hay ivy pea kit elm cod pea dew", "yam yam bay zoo fir yam jay kit gum web log map web",
+        "yam yam bay zoo elm ash gum gum urn zoo tin ivy map", "yam yam bay zoo hay kit elm fir fir cod elm map rye",
+    ]
+    cut = passages.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in cut.collect()) == [(i, t, 0) for i, t in enumerate(texts)]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_leaks_match_plain_search(spark, docs, block_bytes):
     source = [r.text for r in docs.collect() if r.text and len(r.text.split()) > 30]
