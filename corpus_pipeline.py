@@ -13,7 +13,9 @@ from salescope.llm import contamination, language, mixture, overlap, passages
 from salescope.llm.frames import WorkTables, neutral
 from salescope.sources.tables import read_table
 
-LEAST_LANGUAGE_SCORE = 0.25
+# Texts in a language without labelled documents mostly score below 0.43; clean texts of three words and texts half in
+# another learned language score above 0.53.
+LEAST_LANGUAGE_SCORE = 0.45
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

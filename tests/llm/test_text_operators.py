@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import Row
 
+import corpus_pipeline
 from salescope.llm import contamination, language, mixture, overlap, passages, quality, tokens
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -140,6 +141,17 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in empty.collect()} == {"und"}
 
 
+def test_corpus_drops_documents_in_unknown_languages(spark):
+    """Made-up languages; the unlabelled one shares a third of its words with a labelled one."""
+    rng = random.Random(6)
+    say = lambda syllables: "".join(rng.choices(syllables, k=3))
+    known, other = ["ka", "lo", "mi"], ["stra", "und", "ech"]
+    rows = [(i, " ".join(say(known) for _ in range(60)), "xa") for i in range(40)]
+    rows += [(i, " ".join(say(known if k % 2 else other) for k in range(60)), None) for i in range(40, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == list(range(40))
+
+
 def test_quality_ranks_held_out_documents(spark):
     """Made-up good texts are words, bad ones are symbols and capitals."""
     rng = random.Random(4)
