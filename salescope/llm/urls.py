@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from salescope.llm.frames import WorkTables, column
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
-ITERATIONS = 10
+TOLERANCE = 1e-6
+ROUND_STEPS = 5
+LOCAL_ROWS = 250_000
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
@@ -65,20 +69,46 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     return linked.unionByName(owned).where("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, tables: WorkTables, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``rank`` after the walk restarts at ``seeds`` (``host``, ``weight`` summing to 1)."""
+def spread(links: DataFrame, seeds: DataFrame, tables: WorkTables, damping: float = DAMPING, local_rows: int = LOCAL_ROWS) -> DataFrame:
+    """Personalised PageRank: ``host`` and ``rank`` of a walk that restarts at ``seeds`` (``host``, ``weight`` summing to 1).
+
+    Steps go on until ``ROUND_STEPS`` of them change all ranks by less than
+    ``TOLERANCE`` in sum. Up to ``local_rows`` links and seeds are worked
+    through in memory, where a step costs no job.
+    """
     out = links.groupBy("source").agg(F.sum("links").alias("out"))
     moves = tables.save(links.join(out, "source").select("source", "target", (F.col("links") / F.col("out")).alias("share")))
+    if moves.count() + seeds.count() <= local_rows:
+        found = _spread_locally(moves.toPandas(), seeds.toPandas(), damping)
+        return links.sparkSession.createDataFrame(found, "host string, rank double")
     start = seeds.select("host", (F.col("weight") * (1 - damping)).alias("rank"))
     rank = seeds.select("host", F.col("weight").alias("rank"))
-    for step in range(1, iterations + 1):
-        moved = rank.join(moves, F.col("host") == F.col("source")).select(F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        rank = moved.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % 5 == 0:
-            rank = tables.save(rank)
+    change = 1.0
+    while change >= TOLERANCE:
+        before = rank
+        for _ in range(ROUND_STEPS):
+            moved = rank.join(moves, F.col("host") == F.col("source")).select(F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
+            rank = moved.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank"))
+        rank = tables.save(rank)
+        both = rank.unionByName(before.select("host", (-F.col("rank")).alias("rank"))).groupBy("host").agg(F.sum("rank").alias("change"))
+        change = both.agg(F.sum(F.abs("change"))).first()[0] or 0.0
     return rank
 
 
+def _spread_locally(moves: pd.DataFrame, seeds: pd.DataFrame, damping: float) -> list[tuple[str, float]]:
+    """The hosts that the walk of ``spread`` reaches, and their ranks."""
+    codes, hosts = pd.factorize(np.concatenate([seeds["host"], moves["source"], moves["target"]]).astype(object))
+    seed, source, target = np.split(codes, [len(seeds), len(seeds) + len(moves)])
+    weight = np.bincount(seed, seeds["weight"], len(hosts))
+    share, rank, change = moves["share"].to_numpy() * damping, weight, 1.0
+    while change >= TOLERANCE:
+        before = rank
+        for _ in range(ROUND_STEPS):
+            rank = np.bincount(target, rank[source] * share, len(hosts)) + weight * (1 - damping)
+        change = np.abs(rank - before).sum()
+    return [(host, value) for host, value in zip(hosts.tolist(), rank.tolist()) if value > 0]
+
+
 def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "html", threshold: float = 0.0) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 

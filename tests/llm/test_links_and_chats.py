@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.llm import chat, components, urls, vectors
@@ -58,3 +59,17 @@ def test_url_rules_and_links_decide(spark):
     assert {i: r.verdict for i, r in found.items()} == {1: "allow", 2: "block", 3: "allow", 4: "block", 5: "block", 6: "allow", 7: "allow", 8: "allow"}
     assert (found[2].host, found[2].path, found[2].rule) == ("sub.good.example", "/ads/1", "good.example/ads/")
     assert (found[7].host, found[7].path, found[7].rule) == ("", "", None)
+
+
+def test_distrust_reaches_far_hosts(spark):
+    """Made-up hosts in a chain of 30 links that ends at a blocked one."""
+    rows = [(i, f"http://h{i}.test/", f'<a href="http://h{i - 1}.test/">x</a>') for i in range(1, 31)] + [(0, "http://h0.test/", "")]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [urls.Rule("h0.test", "/", urls.BLOCK)])
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
+def test_ranks_agree_in_memory_and_in_jobs(spark):
+    links = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("a", "d", 1), ("e", "a", 1)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("a", 0.5), ("f", 0.5)], "host string, weight double")
+    near, far = ({r.host: r.rank for r in urls.spread(links, seeds, WorkTables(spark, "ranks"), damping=0.3, local_rows=n).collect()} for n in (100, 0))
+    assert near == pytest.approx(far, abs=1e-6) and set(near) == {"a", "b", "c", "d", "f"}
