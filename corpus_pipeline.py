@@ -16,6 +16,8 @@ from salescope.sources.tables import read_table
 # Texts in a language without labelled documents mostly score below 0.43; clean texts of three words and texts half in
 # another learned language score above 0.53.
 LEAST_LANGUAGE_SCORE = 0.45
+# Shorter benchmark items are everyday phrases that documents hold by chance.
+LEAST_LEAK_WORDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return contamination.drop_leaked(docs, read_table(spark, folder, "benchmark"))
+    """Documents that hold no passage of a benchmark item; items of a few words are no evidence."""
+    return contamination.drop_leaked(docs, read_table(spark, folder, "benchmark"), least=LEAST_LEAK_WORDS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ class ItemWindows:
     lengths: dict[int, tuple[np.ndarray, list[bytes], list[list[int]]]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, items: list[tuple[int | None, str | None]], window: int) -> ItemWindows:
+    def of(cls, items: list[tuple[int | None, str | None]], window: int, least: int = 1) -> ItemWindows:
         found: dict[int, dict[int, tuple[bytes, list[int]]]] = {}
         for piece in W.pieces(pa.array([t for _, t in items], pa.string()), lower=True):
             found_words = W.find_words(piece, W.NON_ALPHANUMERIC)
@@ -48,7 +48,7 @@ class ItemWindows:
             for i in range(len(piece)):
                 first, last = found_words.first[i], found_words.first[i + 1]
                 n = min(window, last - first)
-                if not n:
+                if n < max(1, least):
                     continue
                 for j, h in enumerate(W.window_hashes(hashes[first:last], n).tolist()):
                     start = first + j
@@ -130,14 +130,15 @@ def _blocks(items: DataFrame, item_id: str, text: str, block_bytes: int):
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-    window: int = WINDOW, block_bytes: int = BLOCK_BYTES,
+    window: int = WINDOW, block_bytes: int = BLOCK_BYTES, least: int = 1,
 ) -> DataFrame:
     """Documents with the words that they share with test items.
 
     Adds ``n_words``, ``n_hit`` (words inside an occurrence of an item window),
     ``items`` (sorted ids of the items found) and ``spans`` (hit word ranges:
     start, end, start, end, ...); columns of ``docs`` with these names are
-    replaced. An item shorter than ``window`` words is one window. Null and
+    replaced. An item shorter than ``window`` words is one window, and
+    one shorter than ``least`` words is not looked for. Null and
     empty texts have no words and no hits; items without words match nothing;
     an item without an id marks words but is not listed. Without items nothing
     is hit.
@@ -145,7 +146,7 @@ def find_leaks(
     tables = WorkTables(docs.sparkSession, "leaks")
     found = docs
     for number, (block, last) in enumerate(_blocks(items, item_id, item_text, block_bytes)):
-        windows = docs.sparkSession.sparkContext.broadcast(ItemWindows.of(block, window))
+        windows = docs.sparkSession.sparkContext.broadcast(ItemWindows.of(block, window, least))
 
         def scan(texts: pa.Array, batch: pa.RecordBatch, windows=windows, first=number == 0) -> list[pa.Array]:
             return windows.value.scan(texts, None if first else batch)
@@ -156,9 +157,9 @@ def find_leaks(
     return found
 
 
-def drop_leaked(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW, **columns: str) -> DataFrame:
-    """``docs`` without the documents that hold a window of a test item; the columns stay as they are."""
-    marked = find_leaks(docs.select(F.struct("*").alias("row"), column(text).alias("text")), items, window=window, **columns)
+def drop_leaked(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW, least: int = 1, **columns: str) -> DataFrame:
+    """``docs`` without the documents that hold a window of a test item of ``least`` words or more; the columns stay as they are."""
+    marked = find_leaks(docs.select(F.struct("*").alias("row"), column(text).alias("text")), items, window=window, least=least, **columns)
     return marked.where("n_hit = 0").select("row.*")
 
 

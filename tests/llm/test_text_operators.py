@@ -152,6 +152,14 @@ def test_corpus_drops_documents_in_unknown_languages(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == list(range(40))
 
 
+def test_corpus_keeps_documents_with_words_of_short_items(spark, scratch):
+    """Made-up benchmark items of one, two and twelve words."""
+    long = "one two three four five six seven eight nine ten eleven twelve"
+    spark.createDataFrame([(1, "the"), (2, "of course"), (3, long)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the cat, of course"), (2, f"so {long} it is")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()] == [1]
+
+
 def test_quality_ranks_held_out_documents(spark):
     """Made-up good texts are words, bad ones are symbols and capitals."""
     rng = random.Random(4)
