@@ -230,6 +230,9 @@ def _groups(docs: DataFrame, key: str, text: str, shingle: int, percent: int, ta
     fields = StructType([StructField("hashes", ArrayType(IntegerType())), StructField("node", LongType())])
     sets = with_text_columns(rows.join(wanted, "id").select("text", "shingle_set"), "text", fields, hashes)
     sets = sets.where("node = shingle_set").select("node", "hashes")
+    # Sets that only rows without an id hold are found by the set itself, one row for each.
+    unnamed = with_text_columns(rows.where("id is null").select("text"), "text", fields, hashes).select("node", "hashes").dropDuplicates(["node"])
+    sets = sets.unionByName(unnamed.join(wanted.where("id is null").select(F.col("shingle_set").alias("node")), "node", "left_semi"))
     met = cells.join(sets, "node").repartition(*CELL).sortWithinPartitions(*CELL, "node")
     links = met.mapInArrow(lambda batches: _links(batches, percent), _LINKS)
     roots = connect(links, tables)

@@ -141,6 +141,17 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in empty.collect()} == {"und"}
 
 
+def test_near_copies_without_an_id_are_found(spark):
+    """Made-up texts: near copies, most of them without an id."""
+    words = [f"w{i}" for i in range(200)]
+    near = [" ".join([*words[:i], "new", *words[i + 1 :]]) for i in (20, 90, 150)]
+    docs = spark.createDataFrame([(None, near[0]), (None, near[1]), (None, near[1]), (None, near[2]), (5, "something else")], "doc_id long, text string")
+    assert overlap.drop_similar(docs).count() == 2
+    docs = docs.unionByName(spark.createDataFrame([(3, " ".join(words))], docs.schema))
+    assert sorted(r.doc_id for r in overlap.drop_similar(docs).collect()) == [3, 5]
+    assert sorted(r.component_id for r in overlap.link_similar(docs).collect()) == [3, 3, 3, 3, 3, 5]
+
+
 def test_corpus_drops_documents_in_unknown_languages(spark):
     """Made-up languages; the unlabelled one shares a third of its words with a labelled one."""
     rng = random.Random(6)
