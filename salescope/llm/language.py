@@ -1,8 +1,8 @@
 """Language identification with language-bitmask n-gram filters.
 
-One Bloom filter per language, stored bit-sliced: each slot of a single table
-holds one bit per language, so looking an n-gram up once returns the set of all
-languages whose filter contains it. A text is scored by how many of its n-grams
+One Bloom filter per language, stored bit-sliced: each slot of a table holds one
+bit for each of up to 64 languages, so looking an n-gram up once returns the set
+of all its languages whose filter contains it. More languages take more tables. A text is scored by how many of its n-grams
 each language contains, less those expected from false positives alone.
 """
 
@@ -25,7 +25,7 @@ SLOT_BITS = 21
 HASHES = 3
 NGRAM_BYTES = (3, 5)
 LEAST_SHARE = 2e-6
-MOST_LANGUAGES = 64
+TABLE_LANGUAGES = 64
 # A text has three n-grams for every byte, so it is worked through in smaller pieces.
 PIECE_BYTES = 1 << 18
 
@@ -59,46 +59,53 @@ def _ngrams(piece: W.Piece) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Bit-sliced filters: ``slots[i]`` has bit k set if language k's filter has bit i set."""
+    """Bit-sliced filters: slot i of a table has bit k set if the filter of the table's language k has bit i set.
+
+    The tables hold ``TABLE_LANGUAGES`` languages each, in order; the last one holds the rest.
+    """
 
     languages: list[str]
-    slots: np.ndarray
+    tables: list[np.ndarray]
     false_rates: np.ndarray
 
     @classmethod
     def of(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
         """Filters of the given n-gram hashes; the first language is the one for texts without known n-grams."""
-        if len(grams) > MOST_LANGUAGES:
-            raise ValueError(f"at most {MOST_LANGUAGES} languages fit one table, got {len(grams)}")
-        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(grams) <= np.dtype(t).itemsize * 8)
-        slots = np.zeros(1 << SLOT_BITS, dtype=width)
-        full = []
-        for k, hashes in enumerate(grams.values()):
-            own = np.zeros(len(slots), dtype=bool)
-            for i in range(HASHES):
-                own[cls._slot(hashes, i)] = True
-            slots |= own.astype(width) << width(k)
-            full.append(own.mean())
-        return cls(list(grams), slots, np.array(full) ** HASHES)
+        languages, tables, full = list(grams), [], []
+        for first in range(0, len(languages), TABLE_LANGUAGES):
+            held = languages[first : first + TABLE_LANGUAGES]
+            width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(held) <= np.dtype(t).itemsize * 8)
+            slots = np.zeros(1 << SLOT_BITS, dtype=width)
+            for k, name in enumerate(held):
+                own = np.zeros(len(slots), dtype=bool)
+                for i in range(HASHES):
+                    own[cls._slot(grams[name], i)] = True
+                slots |= own.astype(width) << width(k)
+                full.append(own.mean())
+            tables.append(slots)
+        return cls(languages, tables, np.array(full) ** HASHES)
 
     @staticmethod
     def _slot(hashes: np.ndarray, i: int) -> np.ndarray:
         return (hashes >> np.uint64(i * SLOT_BITS)) & np.uint64((1 << SLOT_BITS) - 1)
 
-    def masks(self, hashes: np.ndarray) -> np.ndarray:
-        """The set of languages that contain each n-gram, as a bit mask."""
-        out = self.slots[self._slot(hashes, 0)]
-        for i in range(1, HASHES):
-            out &= self.slots[self._slot(hashes, i)]
-        return out
+    def held(self, hashes: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
+        """How many n-grams of each text every language contains: a row for each language."""
+        out = []
+        for t, slots in enumerate(self.tables):
+            masks = slots[self._slot(hashes, 0)]
+            for i in range(1, HASHES):
+                masks &= slots[self._slot(hashes, i)]
+            for k in range(min(TABLE_LANGUAGES, len(self.languages) - t * TABLE_LANGUAGES)):
+                out.append(np.bincount(owners, (masks >> masks.dtype.type(k)) & masks.dtype.type(1), texts))
+        return np.stack(out)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score of every text: the share of its n-grams that the language holds."""
         names, scores = [], []
         for piece in W.pieces(texts, lower=True, size=PIECE_BYTES):
             hashes, owners = _ngrams(piece)
-            masks, n = self.masks(hashes), np.bincount(owners, minlength=len(piece))
-            held = np.stack([np.bincount(owners, (masks >> masks.dtype.type(k)) & masks.dtype.type(1), len(piece)) for k in range(len(self.languages))])
+            held, n = self.held(hashes, owners, len(piece)), np.bincount(owners, minlength=len(piece))
             rates = self.false_rates[:, None]
             share = np.clip((held - n * rates) / np.maximum(n, 1) / np.maximum(1 - rates, 1e-9), 0, 1)
             best = share.argmax(axis=0)

@@ -141,6 +141,14 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in empty.collect()} == {"und"}
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    """Made-up languages, each of one word with letters of its own."""
+    rows = [(i, " ".join([chr(0x4E00 + 3 * i + k) for k in range(3)] * 5), f"x{i:02}") for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(docs, language.learn_languages(docs)).collect()
+    assert len(found) == 70 and all(r.lang_pred == r.lang for r in found)
+
+
 def test_near_copies_without_an_id_are_found(spark):
     """Made-up texts: near copies, most of them without an id."""
     words = [f"w{i}" for i in range(200)]
