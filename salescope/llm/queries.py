@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import chat, contamination, language, mixture, overlap, passages, quality, tokens, urls, vectors
+from salescope.llm import chat, contamination, language, mixture, overlap, passages, quality, records, repair, tokens, urls, vectors
+from salescope.llm.order import EMPTY_SHA256, joined_sha256
+from salescope.sources.sinks import run_folder
 from salescope.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+END_ID = 2
 GOOD_SCORE = 0.3
 URL_RULES = [
     urls.Rule("org", "/", urls.ALLOW),
@@ -100,3 +103,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix by source weights takes of every document."""
     sized = mixture.with_sizes(read_table(spark, folder, "documents").select("doc_id", "text", "source")).drop("text")
     return mixture.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def digest_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for every id in ``conversations``."""
+    mended = repair.repair_conversations(turns)
+    said = mended.turns.select(F.col("conv_id").alias("group"), F.col("turn").alias("place"), F.concat("role", F.lit(":"), "text").alias("piece"))
+    whole = conversations.join(mended.report, "conv_id", "left").join(joined_sha256(said, "\n").withColumnRenamed("group", "conv_id"), "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return whole.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("repaired_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token ids to binary files, and what the files hold of each."""
+    path = run_folder(spark, "token_files")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    records.write_sequences(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), END_ID)
+    return records.read_sequences(spark, path).select(
+        F.col("key").alias("doc_id"), "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
