@@ -29,14 +29,17 @@ def _key(spark: SparkSession, root: str) -> tuple[str, str]:
     return (spark.sparkContext.applicationId, root.rstrip("/"))
 
 
+def write_clean_sales(clean: DataFrame, path: str) -> DataFrame:
+    """Write clean sales to a new folder, partitioned by order month, and return the table."""
+    clean.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(path)
+    return clean.sparkSession.read.schema(clean.schema).parquet(path).select(*clean.columns)
+
+
 def materialize_clean_sales(spark: SparkSession, root: str) -> DataFrame:
     """Clean the landed table of ``root`` once and return the written clean table."""
     key = _key(spark, root)
     if key not in _materialized:
-        path = run_folder(spark, "clean_sales")
-        clean = clean_sales(read_landed_sales(spark, root))
-        clean.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(path)
-        _materialized[key] = spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
+        _materialized[key] = write_clean_sales(clean_sales(read_landed_sales(spark, root)), run_folder(spark, "clean_sales"))
     return _materialized[key]
 
 

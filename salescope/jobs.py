@@ -11,11 +11,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.catalog import clean_sales_of
+from salescope.catalog import clean_sales_of, write_clean_sales
 from salescope.operators import quality
+from salescope.operators.cleaning import clean_sales
 from salescope.operators.filters import SalesFilter, SalesListFilter, apply_filter, apply_list_filter
 from salescope.operators.defects import inject_defects
 from salescope.plans import approx, cube, dashboard, forecast, kpis, models, performance, rankings, requests, trends
+from salescope.sources.csv import read_sales_csv
 from salescope.sources.sinks import run_folder, write_table
 from salescope.sources.tables import DASHBOARD_REQUESTS, FILTER_REQUESTS, read_landed_sales, read_table
 
@@ -38,6 +40,11 @@ def clean_sales_load(spark: SparkSession, root: str) -> DataFrame:
     return clean_sales_of(spark, root)
 
 
+def sales_csv_to_clean_table(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Clean landed CSV files into a table of its own, partitioned by order month, and return it."""
+    return write_clean_sales(clean_sales(read_sales_csv(spark, csv_path)), run_folder(spark, "clean_sales"))
+
+
 # Headline figures and summaries.
 
 
