@@ -14,23 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 # Decimal types of the money pipeline: input prices and costs, discount
-# fractions, amounts rounded to cents, and money as the source sent it. They
-# leave room for any amount that a bad record can bring, since an overflow
-# would end the whole job.
-PRICE = DecimalType(20, 6)
-FRACTION = DecimalType(7, 6)
+# fractions, amounts rounded to cents, and money as the source sent it. Prices
+# below 10**15 keep 15 decimals; from there on they are no
+# sums of money, and sums over them would end the whole job.
+PRICE = DecimalType(30, 15)
+FRACTION = DecimalType(19, 18)
 CENTS = DecimalType(28, 2)
 SOURCE_MONEY = DecimalType(38, 8)
 WIDE_INT = DecimalType(38, 0)
+_LONG_AMOUNT = DecimalType(35, 10)
 
 
 def as_price(c: Column) -> Column:
-    """DOUBLE to DECIMAL(20,6); NaN, infinity and overflow become null."""
+    """DOUBLE to DECIMAL(30,15); NaN, infinity and overflow become null."""
     return c.try_cast(PRICE)
 
 
 def as_fraction(c: Column) -> Column:
-    """DOUBLE fraction to DECIMAL(7,6); NaN, infinity and overflow become null."""
+    """DOUBLE fraction to DECIMAL(19,18); NaN, infinity and overflow become null."""
     return c.try_cast(FRACTION)
 
 
@@ -39,6 +40,24 @@ def round_cents(c: Column) -> Column:
     return F.round(c, 2).cast(CENTS)
 
 
+def exact_amount(quantity: Column, price: Column, share: Column) -> Column:
+    """``quantity * price * share`` rounded half-up to cents, for a PRICE and a FRACTION (0 to 1).
+
+    Such a product can have over 50 digits, and a DECIMAL has 38. So the price is
+    cut at the decimal point and the share after nine digits, and the four products
+    are added. Each is cut off, not rounded, after ten decimals, so that an
+    amount just below half a cent is not rounded up twice.
+    """
+    count, units = quantity.cast("decimal(10,0)"), F.floor(price).cast("decimal(15,0)")
+    coarse = F.floor(share, F.lit(9)).cast("decimal(10,9)")
+    fine = ((share - coarse) * F.lit(10**9)).cast("decimal(9,9)")
+    terms = []
+    for value in (count * units, count * (price - units).cast("decimal(15,15)")):
+        terms.append(F.floor(value * coarse, F.lit(10)).cast(_LONG_AMOUNT))
+        terms.append((F.floor(value * fine, F.lit(1)).cast("decimal(28,1)") * F.lit("0.000000001").cast("decimal(9,9)")).cast(_LONG_AMOUNT))
+    return F.round(terms[0] + terms[1] + terms[2] + terms[3], 2).try_cast(CENTS)
+
+
 def _pow10(k: int) -> Column:
     return F.lit(str(10**k)).cast(DecimalType(min(38, k + 1), 0))
 
@@ -68,10 +87,6 @@ def percent(num: Column, den: Column, scale: int = 2, num_scale: int = 0, den_sc
     return exact_ratio(num * F.lit(100), den, scale, num_scale, den_scale)
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def finalize_metrics(df: DataFrame) -> DataFrame:
     """Round every DOUBLE column half-up to two places; NaN and infinities become 0, nulls stay null.
 

@@ -18,8 +18,3 @@ def title_case(c: Column) -> Column:
     of spaces are kept.
     """
     return F.initcap(F.lower(F.trim(c)))
-
-
-def normalized_key(c: Column) -> Column:
-    """Comparison form of a filter value or dimension: stripped and lower-cased."""
-    return F.lower(F.trim(c))

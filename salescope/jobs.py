@@ -16,7 +16,7 @@ from salescope.operators import quality
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.filters import SalesFilter, SalesListFilter, apply_filter, apply_list_filter
 from salescope.operators.defects import inject_defects
-from salescope.plans import approx, cube, dashboard, forecast, kpis, models, performance, rankings, requests, trends
+from salescope.plans import approx, bundles, cube, dashboard, forecast, kpis, models, performance, rankings, requests, trends
 from salescope.sources.csv import read_sales_csv
 from salescope.sources.sinks import run_folder, write_table
 from salescope.sources.tables import DASHBOARD_REQUESTS, FILTER_REQUESTS, read_landed_sales, read_table
@@ -286,6 +286,10 @@ def dashboard_kpis_by_request(spark: SparkSession, root: str) -> DataFrame:
     return requests.dashboard_kpis_by_request(clean_sales_of(spark, root), read_table(spark, root, DASHBOARD_REQUESTS))
 
 
+def dashboard_bundle_by_request(spark: SparkSession, root: str) -> DataFrame:
+    return bundles.dashboard_bundle_by_request(clean_sales_of(spark, root), read_table(spark, root, DASHBOARD_REQUESTS))
+
+
 # Learned views.
 
 

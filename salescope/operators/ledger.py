@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from salescope.functions.dates import lenient_date
-from salescope.functions.numeric import CENTS, PRICE, round_cents
+from salescope.functions.numeric import CENTS, round_cents
 from salescope.schema import LEDGER_COLUMNS
 from salescope.sources.csv import read_ledger_csv
 from salescope.sources.sinks import publish_partitioned
@@ -22,17 +22,17 @@ from salescope.sources.sinks import publish_partitioned
 log = logging.getLogger(__name__)
 
 # Ledger discounts are not validated, so their type leaves room for percents.
-LEDGER_DISCOUNT = DecimalType(12, 6)
+LEDGER_PRICE, LEDGER_DISCOUNT = DecimalType(20, 6), DecimalType(12, 6)
 PARTITION_COLUMNS = ("region", "category")
 CURATED_COLUMNS = [*LEDGER_COLUMNS, "revenue", "profit"]
 
 
 def ledger_revenue(df: DataFrame) -> DataFrame:
     """Add ``revenue`` and ``profit``, exact half-up to cents; a null operand gives null."""
-    price = F.col("unit_price").try_cast(PRICE)
-    cost = F.col("unit_cost").try_cast(PRICE)
+    price = F.col("unit_price").try_cast(LEDGER_PRICE)
+    cost = F.col("unit_cost").try_cast(LEDGER_PRICE)
     discount = F.col("discount").try_cast(LEDGER_DISCOUNT)
-    quantity = F.col("quantity").cast("decimal(10,0)")
+    quantity = F.col("quantity").try_cast("decimal(10,0)")
     revenue = round_cents(price * quantity * (F.lit(1) - discount))
     return df.withColumns(
         {

@@ -39,11 +39,6 @@ def returned_rows() -> Column:
     return F.count_if(F.col("order_status") == "Returned")
 
 
-def mean_of(name: str, scale: int = 2, value_scale: int = 2) -> tuple[Column, Column]:
-    """Sum and count of a decimal column, for an exact rounded mean."""
-    return F.sum(F.col(name).cast(f"decimal(18,{value_scale})")), F.count(F.col(name))
-
-
 def ratio(num: str, den: str, scale: int = 2, num_scale: int = 2, den_scale: int = 0) -> Column:
     return exact_ratio(F.col(num), F.col(den), scale, num_scale, den_scale).cast("double")
 

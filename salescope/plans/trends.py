@@ -97,8 +97,3 @@ def customer_cohort_retention(df: DataFrame) -> DataFrame:
         )
         .orderBy("cohort_month", "months_since")
     )
-
-
-def month_after(year_month_col, k: int):
-    """``yyyy-MM`` of the month ``k`` months after ``year_month_col``."""
-    return F.date_format(F.add_months(F.to_date(F.concat(year_month_col, F.lit("-01"))), k), "yyyy-MM")

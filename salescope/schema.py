@@ -114,8 +114,6 @@ LEDGER_SCHEMA = StructType([StructField(n, t, True) for n, t in LEDGER_FIELDS])
 class CleaningRules:
     """Domains, defaults and thresholds applied by the cleaning pipeline."""
 
-    # Canonical spellings of the five standard product categories.
-    categories: tuple[str, ...] = ("Electronics", "Furniture", "Office Supplies", "Clothing", "Home Appliances")
     # Accepted customer segments, sales channels and order statuses (after title case).
     segments: tuple[str, ...] = ("Consumer", "Corporate", "Small Business", "Enterprise")
     channels: tuple[str, ...] = ("Online", "Retail Store", "Marketplace", "Distributor")
