@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salescope.llm.frames import column
 
 START, END = "<|im_start|>", "<|im_end|>"
+CONTROL = "<|"
 TRAINED_ROLE = "assistant"
 
 # In escaped text, "<" and "|" never stand together: one more backslash stands between them than in the text.
@@ -41,12 +42,15 @@ def render(role: Column, text: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns of a formatted conversation: an array of structs of ``role`` and ``text``."""
+    """The turns of a formatted conversation: an array of structs of ``role`` and ``text``.
+
+    A text ends where the first control string begins, whichever that is.
+    """
     blocks = F.filter(F.split(formatted, r"<\|im_start\|>"), lambda _, place: place > 0)
 
     def turn(block: Column) -> Column:
         line = F.instr(block, "\n")
-        body = F.substring(block, line + F.lit(1), F.length(block) - line - F.lit(len(END) + 1))
+        body = F.substring_index(F.substring(block, line + F.lit(1), F.length(block)), CONTROL, 1)
         return F.struct(_unescape_role(F.substring(block, F.lit(1), line - 1)).alias("role"), unescape(body).alias("text"))
 
     return F.transform(blocks, turn)
