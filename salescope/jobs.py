@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.catalog import clean_sales_of, write_clean_sales
-from salescope.operators import quality
+from salescope.operators import history, quality
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.filters import SalesFilter, SalesListFilter, apply_filter, apply_list_filter
 from salescope.operators.defects import inject_defects
@@ -221,6 +221,19 @@ def rejected_rows_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return write_table(rejected, run_folder(spark, "rejected_rows_quarantine"))
 
 
+def rejected_rows_quarantine_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return quality.rejected_rows_by_reason(read_landed_sales(spark, root))
+
+
+def transaction_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history of all landed transactions as a table and return it."""
+    return write_table(history.transaction_versions(read_landed_sales(spark, root)), run_folder(spark, "transaction_version_history"))
+
+
+def monthly_revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return history.revenue_restatements(read_landed_sales(spark, root))
+
+
 def duplicate_transaction_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_transaction_report(read_landed_sales(spark, root))
 
