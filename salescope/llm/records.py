@@ -17,7 +17,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from typing import BinaryIO
 
 import numpy as np
@@ -31,7 +31,7 @@ from salescope.llm import words as W
 from salescope.llm.frames import column
 from salescope.llm.tokens import pretoken_starts
 
-FILE_TEXT_BYTES = 256 << 20
+FILE_TEXT_BYTES = 16 << 20
 TASKS_PER_CORE = 4
 DATA, INDEX = "data", "index"
 
@@ -82,13 +82,20 @@ class Encoder:
             spec = json.load(f)
         if spec["model"]["type"] != "BPE" or (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel" or spec["normalizer"]:
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
-        self.whole = Tokenizer.from_str(json.dumps(spec))
+        self.path = path
         self.special = [t["content"] for t in spec["added_tokens"]]
-        self.width = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
+        self.width = np.dtype("<u2" if max(*spec["model"]["vocab"].values(), *[t["id"] for t in spec["added_tokens"]]) < 1 << 16 else "<u4")
         # Without added tokens and pattern, the library takes each string as one pre-token.
         self.words = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "pre_tokenizer": spec["pre_tokenizer"] | {"use_regex": False}}))
         self._forget()
 
+    @cached_property
+    def whole(self):
+        """The library's own tokenizer, for texts that hold special strings."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
         self.place = np.zeros(0, dtype=np.int64)
@@ -126,13 +133,8 @@ class Encoder:
                 yield np.array(self.whole.encode(texts[piece.row + i].as_py(), add_special_tokens=False).ids, dtype=self.width) if held[piece.row + i] else ids[a:b]
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 def _framed(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(vocabulary)
+    encoder = Encoder(vocabulary)  # goes with the task, since reading the files needs the memory
     end = np.array([end_id], dtype=encoder.width)
     for batch in batches:
         records, held = [], 0
@@ -151,13 +153,14 @@ def _raw_strings(records: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.StringArray.from_buffers(len(packed), packed.buffers()[1], packed.buffers()[2])], _RECORD.names)
 
 
-def write_sequences(docs: DataFrame, path: str, vocabulary: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
+def write_sequences(docs: DataFrame, path: str, vocabulary: str, end_id: int, key: str = "doc_id", text: str = "text", file_bytes: int = FILE_TEXT_BYTES) -> None:
     """Encode every whole text, end it with ``end_id`` and write all of them to files in a new folder ``path``.
 
     Files and their records stand in ascending order of ``key``, an integer (null
     first; rows that share one, by a hash of their text; repeated rows are repeated
     records). A null text is an empty one, which leaves ``end_id`` alone. An empty
-    table gives files without records. Other columns are not written.
+    table gives files without records. A file holds about ``file_bytes`` of text;
+    readers take a file at a time, in a few times its size of memory. Other columns are not written.
     ``vocabulary`` is the path of a byte-level BPE file of the ``tokenizers``
     library, readable on every executor. ``path/index`` is a Parquet table with
     the ``file``, ``offset`` and ``length`` of each record.
@@ -165,7 +168,7 @@ def write_sequences(docs: DataFrame, path: str, vocabulary: str, end_id: int, ke
     spark = docs.sparkSession
     rows = docs.select(column(key).cast("long").alias("key"), column(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    files = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, -(-size // FILE_TEXT_BYTES))
+    files = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, -(-size // file_bytes))
     order = [F.col("key").asc_nulls_first(), F.xxhash64("text")]
     dealt = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
     dealt.mapInArrow(lambda batches: _framed(batches, vocabulary, end_id), _RECORD).write.option("lineSep", "\n").text(f"{path}/{DATA}")
