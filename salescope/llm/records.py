@@ -17,7 +17,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -38,7 +38,7 @@ DATA, INDEX = "data", "index"
 _HEAD, _KEY = struct.Struct("<QI"), struct.Struct("<Bq")
 _HAS_KEY = 0x80
 _PREFIX, _SUFFIX = _HEAD.size, 5
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS, _WORDS_AT_ONCE = 1 << 20, 1 << 11
 
 _RECORD = StructType([StructField("record", StringType())])
 _FOUND = [StructField("key", LongType()), StructField("file", StringType()), StructField("offset", LongType()), StructField("length", LongType()),
@@ -102,10 +102,12 @@ class Encoder:
         self.ids, self.at = np.zeros(0, dtype=self.width), np.zeros(1, dtype=np.int64)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        new = [e.ids for e in self.words.encode_batch_fast(texts, add_special_tokens=False)]
+        new = []
+        for i in range(0, len(texts), _WORDS_AT_ONCE):  # the library's results take about a kilobyte a word
+            new += [np.array(e.ids, dtype=self.width) for e in self.words.encode_batch_fast(texts[i : i + _WORDS_AT_ONCE], add_special_tokens=False)]
         sizes = np.fromiter(map(len, new), dtype=np.int64, count=len(new))
         place = len(self.at) - 1 + np.arange(len(new))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), dtype=self.width, count=int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, *new])
         self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
         where = np.searchsorted(self.known, hashes)
         self.known, self.place = np.insert(self.known, where, hashes), np.insert(self.place, where, place)
@@ -133,15 +135,20 @@ class Encoder:
                 yield np.array(self.whole.encode(texts[piece.row + i].as_py(), add_special_tokens=False).ids, dtype=self.width) if held[piece.row + i] else ids[a:b]
 
 
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> Encoder:
+    return Encoder(path)
+
+
 def _framed(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(vocabulary)  # goes with the task, since reading the files needs the memory
+    encoder = _encoder(vocabulary)
     end = np.array([end_id], dtype=encoder.width)
     for batch in batches:
         records, held = [], 0
         for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
             records.append(frame(key, np.concatenate((ids, end)))[:-1])
             held += len(records[-1])
-            if held > 16 << 20:
+            if held > 4 << 20:
                 yield _raw_strings(records)
                 records, held = [], 0
         yield _raw_strings(records)
@@ -188,7 +195,7 @@ def _records(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.R
                 key, ids, after = unframe(data, offset)
                 rows.append((key, name, offset, after - offset, len(ids), before, ids.astype("<u4").tobytes() if with_ids else None))
                 offset, before, held = after, before + len(ids), held + 4 * len(ids) * with_ids
-                if held > 16 << 20 or offset >= len(data) or len(rows) >= 1 << 16:
+                if held > 4 << 20 or offset >= len(data) or len(rows) >= 1 << 16:
                     yield pa.RecordBatch.from_pylist([dict(zip([f.name for f in schema], r)) for r in rows], _arrow(with_ids))
                     rows, held = [], 0
 
