@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
@@ -102,6 +103,19 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(ids[rows]), pa.array((place[rows] >> 32).astype(np.int32)), pa.array(word[repeated[opens]] << 32 | word[repeated[closes]])], _REPEATS.names)
 
 
+def _packed(texts: pa.Array) -> list[pa.Array]:
+    """The texts compressed one by one, and their sizes in bytes."""
+    codec = pa.Codec("zstd")
+    packed = [codec.compress(t.as_buffer(), asbytes=True) if t.is_valid else None for t in texts]
+    return [pa.array(packed, pa.binary()), pc.binary_length(texts).cast(pa.int64())]
+
+
+def _unpacked(packed: pa.Array, sizes: pa.Array) -> pa.Array:
+    codec = pa.Codec("zstd")
+    texts = [codec.decompress(p.as_buffer(), n, asbytes=True) if n is not None else None for p, n in zip(packed, sizes.to_pylist())]
+    return pa.array(texts, pa.binary()).cast(pa.string())
+
+
 def _cut(texts: pa.Array, spans: pa.Array, window: int) -> list[pa.Array]:
     """The texts without the words under the windows in ``spans``, with their numbers of words and of removed words.
 
@@ -151,6 +165,10 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window
     repeats = runs.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_repeats, _REPEATS)
     spans = repeats.groupBy("id", "print").agg(F.collect_list("span").alias("spans"))
     fields = StructType([StructField(names[text], StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    cut = with_text_columns(rows.join(spans, ["id", "print"], "left"), names[text], fields, lambda texts, batch: _cut(texts, batch.column("spans"), window))
+    # Whole texts travel to their spans, so they are packed on the way.
+    packed = with_text_columns(rows, names[text], StructType([StructField(names[text], BinaryType()), StructField("size", LongType())]), lambda texts, _: _packed(texts))
+    cut = with_text_columns(
+        packed.join(spans, ["id", "print"], "left"), names[text], fields,
+        lambda packed, batch: _cut(_unpacked(packed, batch.column("size")), batch.column("spans"), window))
     kept = [column(n).alias(c) for c, n in names.items() if c.lower() not in {"n_words", "n_removed"}]
     return cut.select(*kept, "n_words", "n_removed")
