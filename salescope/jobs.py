@@ -16,7 +16,7 @@ from salescope.operators import history, quality
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.filters import SalesFilter, SalesListFilter, apply_filter, apply_list_filter
 from salescope.operators.defects import inject_defects
-from salescope.plans import approx, bundles, cube, dashboard, forecast, kpis, models, performance, rankings, requests, trends
+from salescope.plans import affinity, approx, bundles, cube, dashboard, drivers, features, forecast, kpis, models, performance, rankings, requests, trends
 from salescope.sources.csv import read_sales_csv
 from salescope.sources.sinks import run_folder, write_table
 from salescope.sources.tables import DASHBOARD_REQUESTS, FILTER_REQUESTS, read_landed_sales, read_table
@@ -303,9 +303,24 @@ def dashboard_bundle_by_request(spark: SparkSession, root: str) -> DataFrame:
     return bundles.dashboard_bundle_by_request(clean_sales_of(spark, root), read_table(spark, root, DASHBOARD_REQUESTS))
 
 
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the same customers buy, for cross-selling."""
+    return affinity.product_affinity(clean_sales_of(spark, root))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Why each category's monthly revenue differs from a year earlier."""
+    return drivers.revenue_change_drivers(clean_sales_of(spark, root))
+
+
 # Learned views.
 
 
+def sales_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Write every sale with its customer's and product's earlier sales as a training table, and return it."""
+    return write_table(features.sales_history_features(clean_sales_of(spark, root)), run_folder(spark, "sales_history_features"))
+
+
 def customer_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_rfm_segments(clean_sales_of(spark, root))
 
