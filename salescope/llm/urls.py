@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +17,8 @@ from salescope.llm.frames import WorkTables, column
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
-TOLERANCE = 1e-6
-ROUND_STEPS = 5
-LOCAL_ROWS = 250_000
+TOLERANCE = 1e-5
+ROUND_STEPS = 8
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
@@ -55,60 +52,39 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     """Links between different hosts: ``source``, ``target`` and their number.
 
-    Besides the links on its pages, a host is tied to the domain it belongs to,
-    and the domain to it (``blog.site.example`` and ``site.example``): they
-    share an owner.
+    Hosts of one domain are not tied to each other: strangers share a domain
+    such as ``co.uk`` or that of a hosting service.
     """
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     linked = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all(column(html), F.lit(LINK), F.lit(1))).alias("target"))
     linked = linked.select("source", F.translate("target", upper, lower).alias("target"))
-    parent = F.regexp_extract("host", r"(?s)^[^.]*\.([^.]+\..+)$", 1)
-    owned = pages.groupBy("host").agg(F.count("*").alias("n")).select("host", parent.alias("parent")).where("parent <> ''")
-    owned = owned.select(F.inline(F.array(
-        F.struct(F.col("host").alias("source"), F.col("parent").alias("target")), F.struct(F.col("parent").alias("source"), F.col("host").alias("target")))))
-    return linked.unionByName(owned).where("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.count("*").alias("links"))
+    return linked.where("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, tables: WorkTables, damping: float = DAMPING, local_rows: int = LOCAL_ROWS) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``rank`` of a walk that restarts at ``seeds`` (``host``, ``weight`` summing to 1).
+def spread(links: DataFrame, seeds: DataFrame, tables: WorkTables, damping: float = DAMPING) -> DataFrame:
+    """Personalised PageRank: ``walk``, ``host`` and ``rank`` of walks that restart at their seeds.
 
-    Steps go on until ``ROUND_STEPS`` of them change all ranks by less than
-    ``TOLERANCE`` in sum. Up to ``local_rows`` links and seeds are worked
-    through in memory, where a step costs no job.
+    Every row of ``links`` (``walk``, ``source``, ``target``, ``links``) and ``seeds``
+    (``walk``, ``host``, ``weight``, which sums to 1 in a walk) belongs to one of
+    several walks that are taken together. Steps go on until ``ROUND_STEPS`` of
+    them change all ranks by less than ``TOLERANCE`` in sum. Each round is
+    saved, so a lost executor never costs more than one.
     """
-    out = links.groupBy("source").agg(F.sum("links").alias("out"))
-    moves = tables.save(links.join(out, "source").select("source", "target", (F.col("links") / F.col("out")).alias("share")))
-    if moves.count() + seeds.count() <= local_rows:
-        found = _spread_locally(moves.toPandas(), seeds.toPandas(), damping)
-        return links.sparkSession.createDataFrame(found, "host string, rank double")
-    start = seeds.select("host", (F.col("weight") * (1 - damping)).alias("rank"))
-    rank = seeds.select("host", F.col("weight").alias("rank"))
-    change = 1.0
+    out = links.groupBy("walk", "source").agg(F.sum("links").alias("out"))
+    moves = tables.save(links.join(out, ["walk", "source"]).select("walk", F.col("source").alias("host"), "target", (F.col("links") / F.col("out") * damping).alias("share")))
+    start = seeds.select("walk", "host", (F.col("weight") * (1 - damping)).alias("rank"))
+    rank, change = seeds.select("walk", "host", F.col("weight").alias("rank")), 1.0
     while change >= TOLERANCE:
         before = rank
         for _ in range(ROUND_STEPS):
-            moved = rank.join(moves, F.col("host") == F.col("source")).select(F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-            rank = moved.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank"))
+            moved = rank.join(moves, ["walk", "host"]).select("walk", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            rank = moved.unionByName(start).groupBy("walk", "host").agg(F.sum("rank").alias("rank"))
         rank = tables.save(rank)
-        both = rank.unionByName(before.select("host", (-F.col("rank")).alias("rank"))).groupBy("host").agg(F.sum("rank").alias("change"))
+        both = rank.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("walk", "host").agg(F.sum("rank").alias("change"))
         change = both.agg(F.sum(F.abs("change"))).first()[0] or 0.0
     return rank
 
 
-def _spread_locally(moves: pd.DataFrame, seeds: pd.DataFrame, damping: float) -> list[tuple[str, float]]:
-    """The hosts that the walk of ``spread`` reaches, and their ranks."""
-    codes, hosts = pd.factorize(np.concatenate([seeds["host"], moves["source"], moves["target"]]).astype(object))
-    seed, source, target = np.split(codes, [len(seeds), len(seeds) + len(moves)])
-    weight = np.bincount(seed, seeds["weight"], len(hosts))
-    share, rank, change = moves["share"].to_numpy() * damping, weight, 1.0
-    while change >= TOLERANCE:
-        before = rank
-        for _ in range(ROUND_STEPS):
-            rank = np.bincount(target, rank[source] * share, len(hosts)) + weight * (1 - damping)
-        change = np.abs(rank - before).sum()
-    return [(host, value) for host, value in zip(hosts.tolist(), rank.tolist()) if value > 0]
-
-
 def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "html", threshold: float = 0.0) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
@@ -128,11 +104,10 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str
     seeds = tables.save(judged.where("host <> ''").groupBy("host").agg(
         F.count_if(F.col("fit.verdict") == ALLOW).alias(ALLOW), F.count_if(F.col("fit.verdict") == BLOCK).alias(BLOCK)))
     total = seeds.agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK)).first()
-    weighted = lambda kind: seeds.where(F.col(kind) > 0).select("host", (F.col(kind) / F.lit(float(total[kind] or 1))).alias("weight"))
-    trust = spread(links, weighted(ALLOW), tables)
-    back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
-    distrust = spread(back, weighted(BLOCK), tables)
-    blocked = trust.select("host", F.col("rank").alias("balance")).unionByName(distrust.select("host", (-F.col("rank")).alias("balance"))).groupBy("host").agg(
-        F.sum("balance").alias("balance")).where(F.col("balance") < -threshold).select("host", F.lit(BLOCK).alias("by_links"))
+    weighted = lambda kind: seeds.where(F.col(kind) > 0).select(F.lit(kind).alias("walk"), "host", (F.col(kind) / F.lit(float(total[kind] or 1))).alias("weight"))
+    back = links.select(F.lit(BLOCK).alias("walk"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
+    ranks = spread(links.withColumn("walk", F.lit(ALLOW)).unionByName(back), weighted(ALLOW).unionByName(weighted(BLOCK)), tables)
+    balance = F.sum(F.when(F.col("walk") == ALLOW, F.col("rank")).otherwise(-F.col("rank"))).alias("balance")
+    blocked = ranks.groupBy("host").agg(balance).where(F.col("balance") < -threshold).select("host", F.lit(BLOCK).alias("by_links"))
     return judged.join(blocked, "host", "left").select(
         "row.*", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", "by_links", F.lit(ALLOW)).alias("verdict"))

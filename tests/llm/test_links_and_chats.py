@@ -68,8 +68,32 @@ def test_distrust_reaches_far_hosts(spark):
     assert {r.verdict for r in found.collect()} == {"block"}
 
 
-def test_ranks_agree_in_memory_and_in_jobs(spark):
-    links = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("a", "d", 1), ("e", "a", 1)], "source string, target string, links long")
-    seeds = spark.createDataFrame([("a", 0.5), ("f", 0.5)], "host string, weight double")
-    near, far = ({r.host: r.rank for r in urls.spread(links, seeds, WorkTables(spark, "ranks"), damping=0.3, local_rows=n).collect()} for n in (100, 0))
-    assert near == pytest.approx(far, abs=1e-6) and set(near) == {"a", "b", "c", "d", "f"}
+def test_ranks_match_plain_walks(spark):
+    """Two walks over made-up links, taken together, against one matrix each."""
+    rng = np.random.default_rng(7)
+    links = {(w, int(a), int(b)): int(n) for w in "xy" for a, b, n in zip(*rng.integers(0, 12, (2, 30)), rng.integers(1, 5, 30)) if a != b}
+    seeds = {("x", 0): 0.25, ("x", 3): 0.75, ("y", 5): 1.0}
+    found = urls.spread(
+        spark.createDataFrame([(w, f"h{a}", f"h{b}", n) for (w, a, b), n in links.items()], "walk string, source string, target string, links long"),
+        spark.createDataFrame([(w, f"h{a}", v) for (w, a), v in seeds.items()], "walk string, host string, weight double"), WorkTables(spark, "ranks")).collect()
+    for walk in "xy":
+        step, start = np.zeros((12, 12)), np.zeros(12)
+        for (w, a, b), n in links.items():
+            step[b, a] += n * (w == walk)
+        step /= np.maximum(step.sum(axis=0), 1)
+        for (w, a), v in seeds.items():
+            start[a] += v * (w == walk)
+        expected = np.linalg.solve(np.eye(12) - 0.85 * step, 0.15 * start)
+        got = {r.host: r.rank for r in found if r.walk == walk}
+        assert [got.get(f"h{i}", 0.0) for i in range(12)] == pytest.approx(expected.tolist(), abs=1e-4)
+
+
+def test_hosts_of_a_shared_suffix_are_strangers(spark):
+    """Made-up hosts under one public suffix, one of them blocked."""
+    rows = [(1, "http://bad.co.test/", ""), (2, "http://good.co.test/", ""), (3, "http://a.bad.co.test/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = urls.filter_urls(pages, [urls.Rule("bad.co.test", "/", urls.BLOCK)])
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "allow", 3: "block"}
+    assert urls.filter_urls(pages.limit(0), []).count() == 0
+    clash = urls.filter_urls(pages.selectExpr("*", "'x' AS host", "1 AS walk"), [])
+    assert {(r.host, r.walk, r.verdict) for r in clash.collect()} == {(h, 1, "allow") for h in ("bad.co.test", "good.co.test", "a.bad.co.test")}
