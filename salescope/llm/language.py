@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from salescope.llm import words as W
-from salescope.llm.frames import bounded_sample, column, with_text_columns
+from salescope.llm.frames import column, with_text_columns
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 20_000
+LANGUAGE_ROWS = 500
 SLOT_BITS = 21
 HASHES = 3
 NGRAM_BYTES = (3, 5)
@@ -121,11 +122,29 @@ class LanguageFilters:
         return bool((~_NO_LETTER[body[:64]] & (body[:64] < 0x80)).any()) or any(c.isalpha() for c in body.tobytes().decode())
 
 
-def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> LanguageFilters:
+def _sample(known: DataFrame, size: int, least: int) -> DataFrame:
+    """About ``size`` rows, chosen by a hash of ``key``, and about ``least`` of every language that would have fewer, or all it has."""
+    rows = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    total, parts = sum(rows.values()), 1 << 30
+    if total <= size:
+        return known
+    place = F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(parts))
+    rare = {name: min(parts, parts * least // n) for name, n in rows.items() if n * size < least * total}
+    bound = F.lit(parts * size // total)
+    if rare:
+        listed = F.map_from_arrays(F.lit(list(rare)), F.lit(list(rare.values())))
+        bound = F.coalesce(F.try_element_at(listed, F.col("lang")), bound)
+    return known.where(place < bound)
+
+
+def learn_languages(
+    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_rows: int = SAMPLE_ROWS, language_rows: int = LANGUAGE_ROWS,
+) -> LanguageFilters:
     """Filters learned from labelled documents.
 
     About ``sample_rows`` rows with a text and a language are read, chosen by a
-    hash of ``key``. An n-gram belongs to a language if it makes up at least
+    hash of ``key``, and more of rare languages, so that each has about
+    ``language_rows`` or all of its rows. An n-gram belongs to a language if it makes up at least
     ``LEAST_SHARE`` of the n-grams seen in it. Rows without a language or text
     teach nothing; without any labelled row there are no languages to predict.
     """
@@ -143,7 +162,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([names.dictionary[int(k)].as_py()] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(n, pa.int64())], _GRAMS.names)
 
-    counts = bounded_sample(known, "key", sample_rows).mapInArrow(count, _GRAMS).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = _sample(known, sample_rows, language_rows).mapInArrow(count, _GRAMS).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     held = counts.join(totals, "lang").where(F.col("n") >= F.greatest(F.lit(2), F.col("total") * LEAST_SHARE)).select("lang", "gram", "total").toArrow()
     frame = held.to_pandas()

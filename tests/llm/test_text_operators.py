@@ -149,6 +149,16 @@ def test_more_languages_than_a_mask_has_bits(spark):
     assert len(found) == 70 and all(r.lang_pred == r.lang for r in found)
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages, one of them in 20 of 5,020 documents."""
+    rng = random.Random(8)
+    speech = {"often": ["ka", "lo", "mi"], "rare": ["stra", "und", "ech"]}
+    rows = [(i, " ".join("".join(rng.choices(speech[l], k=3)) for _ in range(20)), l) for i, l in enumerate(["rare"] * 20 + ["often"] * 5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(docs, language.learn_languages(docs, sample_rows=50, language_rows=20))
+    assert found.where("lang_pred = lang AND score > 0.5").count() == len(rows)
+
+
 def test_near_copies_without_an_id_are_found(spark):
     """Made-up texts: near copies, most of them without an id."""
     words = [f"w{i}" for i in range(200)]
