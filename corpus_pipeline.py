@@ -6,7 +6,7 @@ so a lost executor never costs more than the stage that runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import contamination, language, mixture, overlap, passages
@@ -20,12 +20,17 @@ LEAST_LANGUAGE_SCORE = 0.45
 LEAST_LEAK_WORDS = 8
 
 
+def _named(rows: DataFrame, names: dict[str, str], *more: Column) -> DataFrame:
+    """The columns of ``neutral`` rows under their own names again."""
+    return rows.select(*[F.col(n).alias(c) for c, n in names.items()], *more)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is clearly in a language that the labelled documents are in."""
     rows, names = neutral(docs)
     judged = language.identify_language(rows, language.learn_languages(docs), names["text"])
     kept = judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return kept.select(*[F.col(n).alias(c) for c, n in names.items()])
+    return _named(kept, names)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +40,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one holds too."""
-    return passages.cut_repeats(docs).select(*docs.columns)
+    rows, names = neutral(docs)
+    return _named(passages.cut_repeats(rows, names["doc_id"], names["text"]), names)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,9 +50,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with the number of ``copies`` of each."""
-    mixed = mixture.mix_sources(mixture.with_sizes(docs))
-    return mixed.where("taken > 0").select(*docs.columns, (F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    """The documents that the mix takes, with the number of ``copies`` of each, which replaces a column of this name."""
+    rows, names = neutral(docs)
+    mixed = mixture.mix_sources(mixture.with_sizes(rows, names["text"]), names["doc_id"], names["source"])
+    kept = {c: n for c, n in names.items() if c.lower() != "copies"}
+    return _named(mixed.where("taken > 0"), kept, (F.col("taken") / F.col("size")).cast("int").alias("copies"))
 
 
 STAGES = [
