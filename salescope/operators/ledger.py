@@ -17,7 +17,7 @@ from salescope.functions.dates import lenient_date
 from salescope.functions.numeric import CENTS, round_cents
 from salescope.schema import LEDGER_COLUMNS
 from salescope.sources.csv import read_ledger_csv
-from salescope.sources.sinks import publish_partitioned
+from salescope.sources.versions import current_version, publish_version
 
 log = logging.getLogger(__name__)
 
@@ -59,20 +59,21 @@ def ledger_rejections(df: DataFrame) -> DataFrame:
 
 
 def curate_and_publish(spark: SparkSession, csv_path: str, output_path: str) -> int:
-    """Read the ledger CSV, curate it and replace ``output_path`` with it; return the rows written."""
-    written = publish_partitioned(curate_ledger(read_ledger_csv(spark, csv_path)), output_path, PARTITION_COLUMNS)
+    """Read the ledger CSV, curate it and publish it as the new version of the table ``output_path``; return the rows written."""
+    written = publish_version(curate_ledger(read_ledger_csv(spark, csv_path)), output_path, PARTITION_COLUMNS)
     log.info("%d ledger lines written to %s", written, output_path)
     return written
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The published curated ledger with region and category read back as text partition values."""
-    published = spark.read.parquet(path)
+    version = current_version(spark, path)
+    published = spark.read.parquet(version)
     schema = StructType(
         [f for f in published.schema.fields if f.name not in PARTITION_COLUMNS]
         + [StructField(c, StringType(), True) for c in PARTITION_COLUMNS]
     )
-    return spark.read.schema(schema).parquet(path).select(*CURATED_COLUMNS)
+    return spark.read.schema(schema).parquet(version).select(*CURATED_COLUMNS)
 
 
 def partition_totals(curated: DataFrame) -> DataFrame:

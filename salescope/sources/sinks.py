@@ -1,4 +1,4 @@
-"""Writing tables: work folders on shared storage, plain tables and the curated ledger."""
+"""Writing tables: work folders on shared storage, plain tables and batches of streams."""
 
 from __future__ import annotations
 
@@ -63,14 +63,3 @@ def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
         store.delete(source, True)
     elif not store.rename(source, target):
         raise OSError(f"cannot publish {target}")
-
-
-def publish_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> int:
-    """Replace the whole folder ``path`` with ``df`` partitioned by ``partition_by``; return rows written.
-
-    Rows are rebalanced on the partition columns first so each output
-    partition gets few, evenly sized files. The count is read back from the
-    written files, which Parquet answers from file footers.
-    """
-    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.parquet(path).count()
