@@ -21,12 +21,23 @@ def _store(spark: SparkSession, path: str):
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
+def marks(spark: SparkSession, path: str) -> list[str]:
+    """Names of the empty files in the folder ``path``, in order; none if there is no such folder."""
+    store, folder = _store(spark, path)
+    if not store.exists(folder):
+        return []
+    return sorted(s.getPath().getName() for s in store.listStatus(folder))
+
+
+def set_mark(spark: SparkSession, path: str, name: str) -> None:
+    """Create the empty file ``name`` in the folder ``path``; an existing one is an error."""
+    store, mark = _store(spark, f"{path}/{name}")
+    store.create(mark, False).close()
+
+
 def _latest(spark: SparkSession, path: str) -> str | None:
     """Name of the last complete version: its number and the name of its folder, joined by a hyphen."""
-    store, marks = _store(spark, f"{path}/current")
-    if not store.exists(marks):
-        return None
-    return max((s.getPath().getName() for s in store.listStatus(marks)), default=None)
+    return max(marks(spark, f"{path}/current"), default=None)
 
 
 def current_version(spark: SparkSession, path: str) -> str:
@@ -50,6 +61,5 @@ def publish_version(df: DataFrame, path: str, partition_by: tuple[str, ...]) ->
     df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
     written = spark.read.schema(df.schema).parquet(folder).count()
     number = int((_latest(spark, path) or "0").partition("-")[0]) + 1
-    store, mark = _store(spark, f"{path}/current/{number:012d}-{version}")
-    store.create(mark, False).close()
+    set_mark(spark, f"{path}/current", f"{number:012d}-{version}")
     return written
