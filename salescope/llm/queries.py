@@ -23,7 +23,7 @@ GOOD_SCORE = 0.3
 URL_RULES = [
     urls.Rule("org", "/", urls.ALLOW),
     urls.Rule("example.org", "/es/", urls.BLOCK),
-    urls.Rule("example.org", "/en/1", urls.ALLOW),
+    urls.Rule("example.org", "/en/1", urls.BLOCK),
     urls.Rule("com", "/fr/", urls.ALLOW),
     urls.Rule("com", "/de/", urls.BLOCK),
 ]

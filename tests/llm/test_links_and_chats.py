@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.llm import chat, components, urls, vectors
+from salescope.llm import chat, components, queries, urls, vectors
 from salescope.llm.frames import WorkTables
 
 
@@ -61,6 +61,20 @@ def test_url_rules_and_links_decide(spark):
     assert (found[7].host, found[7].path, found[7].rule) == ("", "", None)
 
 
+def test_page_rules_by_host_and_path(spark, scratch):
+    """Made-up pages, one or two for each rule that pages are kept by."""
+    expected = {
+        "http://other.org/en/1": ("org/", "allow"), "http://example.org/fr/1": ("org/", "allow"),
+        "http://example.org/es/1": ("example.org/es/", "block"), "http://example.org/en/12": ("example.org/en/1", "block"),
+        "http://a.example.org/en/1": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
+        "http://shop.com/fr/1": ("com/fr/", "allow"), "http://shop.com/de/1": ("com/de/", "block"),
+    }
+    rows = [(i, url, "") for i, url in enumerate(expected)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: (r.rule, r.verdict) for r in queries.page_verdicts(spark, scratch).collect()}
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_distrust_reaches_far_hosts(spark):
     """Made-up hosts in a chain of 30 links that ends at a blocked one."""
     rows = [(i, f"http://h{i}.test/", f'<a href="http://h{i - 1}.test/">x</a>') for i in range(1, 31)] + [(0, "http://h0.test/", "")]
