@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.operators.cleaning import clean_deduplicated, dedupe_transactions
+from salescope.operators.cleaning import clean_deduplicated, dedupe_table
 from salescope.operators.measures import money
 from salescope.operators.quality import utc_date
 from salescope.schema import DEFAULT_RULES, SOURCE_COLUMNS, CleaningRules
@@ -19,7 +19,7 @@ def transaction_versions(raw: DataFrame) -> DataFrame:
     Records without an ID are left out.
     """
     given = raw.where("transaction_id IS NOT NULL").select(*SOURCE_COLUMNS, "ingested_at")
-    copies = dedupe_transactions(given, key=["transaction_id", "ingested_at"])
+    copies = dedupe_table(given, key=["transaction_id", "ingested_at"])
     in_time = Window.partitionBy("transaction_id").orderBy("ingested_at")
     before = copies.withColumn("_before", F.lag(F.struct(*SOURCE_COLUMNS)).over(in_time))
     changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in SOURCE_COLUMNS]))
@@ -44,7 +44,7 @@ def revenue_restatements(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     month = F.date_format(utc_date(F.col("ingested_at")), "yyyy-MM")
     landed = raw.select(*SOURCE_COLUMNS, month.alias("as_of_month"), (-F.unix_micros("ingested_at")).alias("_latest_first"))
     order = ["_latest_first", *[c for c in SOURCE_COLUMNS if c != "transaction_id"]]
-    winners = dedupe_transactions(landed, key=["as_of_month", "transaction_id"], order_by=order).withColumn("_id", F.col("transaction_id"))
+    winners = dedupe_table(landed, key=["as_of_month", "transaction_id"], order_by=order).withColumn("_id", F.col("transaction_id"))
     clean = clean_deduplicated(winners, rules, extra=["as_of_month", "_id"]).select("as_of_month", "_id", F.struct("year_month", "transaction_id", money("revenue").alias("revenue")).alias("now"))
     # A winning copy that fails the rules has no clean row, but still takes the earlier one back.
     states = landed.select("as_of_month", F.col("transaction_id").alias("_id"), F.lit(None).cast(clean.schema["now"].dataType).alias("now")).distinct().unionByName(clean)
