@@ -6,7 +6,16 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 from pyspark.sql import functions as F
 
 from salescope.functions.numeric import as_fraction, as_price, exact_amount
-from salescope.operators.cleaning import clean_sales
+from salescope.operators.cleaning import (
+    clean_deduplicated,
+    clean_sales,
+    derive_calendar,
+    derive_financials,
+    publish_columns,
+    reconcile_revenue,
+    validate_cost,
+    with_cents,
+)
 from salescope.operators.ledger import curate_ledger
 from salescope.operators.quality import revenue_mismatch_audit
 from salescope.schema import SALES_SCHEMA
@@ -45,3 +54,20 @@ def test_ledger_survives_a_quantity_in_words(spark):
     rows = [("O1", "2024-01-02", "E", "H", "p", "c", "three", 2.0, 1.0, 0.0), ("O2", "2024-01-02", "E", "H", "p", "c", "3", 2.0, 1.0, 0.0)]
     found = {r.order_id: (r.revenue, r.profit) for r in curate_ledger(spark.createDataFrame(rows, columns)).collect()}
     assert found == {"O1": (None, None), "O2": (6.0, 3.0)}
+
+
+def test_whole_cents_give_the_same_amounts_as_decimals(spark):
+    """Ordinary amounts are computed in whole cents, and every amount equals that of the decimal steps."""
+    rng = random.Random(5)
+    rows = [sale(i, rng.randrange(1, 300), rng.randrange(1, 10**6) / 100, rng.choice([0.0, 0.05, 0.125, 0.3333, 0.75]), None) for i in range(300)]
+    rows += [sale(300, 1, 0.01, 0.5, 0.03), sale(301, 1, 0.01, 0.75, float("nan")), sale(302, 2**31 - 1, 465.66, 0.1, 1.0), sale(303, 2**31 - 1, 9e8, 0.1, 1.0)]
+    rows += [sale(304, 3, 0.335, 0.5, 0.5), sale(305, 3, 1.25, 1 / 3, 2.5), sale(306, 3, 1.25, 0.1, 3.3951), sale(307, 3, 1.25, 0.1, 3.36), sale(308, 3, 1.25, 0.1, 3.35)]
+    raw = spark.createDataFrame(rows, SALES_SCHEMA).withColumn("cost", F.coalesce(F.round(F.col("quantity") * F.col("unit_price") * F.rand(3), F.lit(2)), F.lit(0.0)))
+    raw = spark.createDataFrame(raw.collect(), SALES_SCHEMA)
+    typed = raw.withColumn("order_date", F.to_date("order_date"))
+    steps = publish_columns(derive_calendar(derive_financials(validate_cost(reconcile_revenue(typed)))))
+    amounts = ["transaction_id", "revenue", "cost", "profit", "discount_amount", "profit_margin", "revenue_is_valid"]
+    found = sorted(map(str, clean_deduplicated(raw).select(*amounts).collect()))
+    assert found == sorted(map(str, steps.select(*amounts).collect())) and len(found) > 200
+    in_cents = {r.transaction_id: r._in_cents for r in with_cents(raw).collect()}
+    assert [t for t, whole in in_cents.items() if not whole] == ["T302", "T303", "T304", "T305", "T306"]
