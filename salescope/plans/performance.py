@@ -11,7 +11,6 @@ from salescope.operators.measures import (
     dbl,
     money,
     money_sum,
-    orders,
     pct,
     ratio,
     units,
@@ -25,23 +24,33 @@ NO_DISCOUNT = "No discount"
 TOP_BAND = "16%+"
 
 
+def distinct_per_group(df: DataFrame, dimension: str, key: str, name: str) -> DataFrame:
+    """How many different values of ``key`` each value of ``dimension`` has; null is no value."""
+    return df.select(dimension, F.col(key).alias("_id")).distinct().groupBy(dimension).agg(F.count("_id").alias(name))
+
+
 def dimension_performance(df: DataFrame, dimension: str) -> DataFrame:
     """Revenue, cost, profit, orders, customers, units, mean and weighted margins per value of ``dimension``.
 
     Null is its own group. ``average_profit_margin`` is the unweighted mean of
     row margins, ``profit_margin`` is revenue-weighted and null at zero
     revenue, ``average_order_value`` is revenue per distinct order.
+
+    Orders and customers are counted apart from the sums, so what a task keeps
+    for each of them is its ID and not a set of running totals.
     """
-    grouped = df.groupBy(dimension).agg(
+    totals = df.groupBy(dimension).agg(
         money_sum("revenue").alias("_revenue"),
         money_sum("cost").alias("_cost"),
         money_sum("profit").alias("_profit"),
-        orders().alias("orders"),
-        customers().alias("customers"),
         units().alias("units_sold"),
         F.sum(money("profit_margin")).alias("_margin_sum"),
         F.count(F.lit(1)).alias("_rows"),
     )
+    counts = [distinct_per_group(df, dimension, "transaction_id", "orders"), distinct_per_group(df, dimension, "customer_id", "customers")]
+    parts = totals.unionByName(counts[0], allowMissingColumns=True).unionByName(counts[1], allowMissingColumns=True)
+    # Each figure stands in one of the three rows of its group.
+    grouped = parts.groupBy(dimension).agg(*[F.max(c).alias(c) for c in parts.columns if c != dimension])
     return grouped.select(
         dimension,
         F.col("_revenue").cast("double").alias("revenue"),
